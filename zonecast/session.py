@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "zonecast") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "zonecast",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """Session with adaptive execution, UTC session time and no web UI.
 
     On a cluster the platform's own session settings take precedence; this helper is for
-    local runs and tests."""
+    local runs and tests. ``checkpoint_dir`` names the shared job folder (see
+    ``zonecast.workspace``)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
