@@ -68,11 +68,13 @@ def parse_repaired_lines(repaired: DataFrame) -> tuple[DataFrame, DataFrame]:
     the declared types. Returns ``(rows, quarantine)``; the quarantine keeps ``line_no``,
     the repaired ``line`` and a ``reason``."""
     body = repaired.where((F.col("line") != "") & (F.col("line") != F.lit(BOOKING_EXPORT_HEADER)))
-    fields = F.regexp_extract_all(F.col("line"), F.lit(_EACH_FIELD), 1)
+    fields = F.transform(F.regexp_extract_all(F.col("line"), F.lit(_EACH_FIELD), 1), _unquote)
+    # The split fields feed the shape check, every type check and every output column.
+    # Emitting them from a generator makes Spark compute them once per line: filters on
+    # the result cannot be rewritten to recompute a generator's output.
     shaped = body.select(
         "line_no", "line",
-        F.col("line").rlike(_LINE).alias("_rfc"),
-        F.transform(fields, _unquote).alias("_f"),
+        F.inline(F.array(F.struct(F.col("line").rlike(_LINE).alias("_rfc"), fields.alias("_f")))),
     )
     n = len(BOOKING_FIELDS)
     texts = [F.try_element_at(F.col("_f"), F.lit(i + 1)) for i in range(n)]

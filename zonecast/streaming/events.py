@@ -48,17 +48,33 @@ def _missing_to(value: Column, default: float) -> Column:
 def _json(schema: T.StructType, numeric: list[str]) -> Column:
     """The event as JSON with every field present (nulls written as null). Non-finite
     numbers are written as bare ``NaN`` / ``Infinity`` tokens, as the decoder and common
-    JSON readers expect, instead of quoted strings."""
+    JSON readers expect, instead of quoted strings; the rewrite only runs on the rare
+    rows that hold such a number."""
     text = F.to_json(F.struct(*[F.col(f.name) for f in schema.fields]), {"ignoreNullFields": "false"})
     keys = "|".join(numeric)
-    return F.regexp_replace(text, f'"({keys})":"(NaN|-?Infinity)"', '"$1":$2')
+    non_finite = F.lit(False)
+    for c in numeric:
+        non_finite = non_finite | F.isnan(F.col(c)) | (F.abs(F.col(c)) == F.lit(float("inf")))
+    fixed = F.regexp_replace(text, f'"({keys})":"(NaN|-?Infinity)"', '"$1":$2')
+    return F.when(F.coalesce(non_finite, F.lit(False)), fixed).otherwise(text)
+
+
+TRIP_NUMBERS = ["passenger_count", "trip_distance", "fare_amount", "total_amount"]
+BOOKING_NUMBERS = ["ride_distance", "booking_value"]
+
+
+def with_value(fields: DataFrame) -> DataFrame:
+    """Add ``value``, the JSON message, to trip or booking event fields."""
+    if "dropoff_datetime" in fields.columns:
+        return fields.withColumn("value", _json(TRIP_EVENT_SCHEMA, TRIP_NUMBERS))
+    return fields.withColumn("value", _json(BOOKING_EVENT_SCHEMA, BOOKING_NUMBERS))
 
 
 def trip_events(trips: DataFrame) -> DataFrame:
     """One event per trip row (repeats included): timestamps as wire text, zone ids,
-    ``passenger_count`` defaulting to 1.0, money and distance as stored, and ``value``,
-    the JSON message. ``_order`` is the pickup time used to send in time order."""
-    fields = trips.select(
+    ``passenger_count`` defaulting to 1.0, money and distance as stored. ``_order`` is
+    the pickup time used to send in time order; :func:`with_value` adds the message."""
+    return trips.select(
         F.col("tpep_pickup_datetime").alias("_order"),
         wire_text(F.col("tpep_pickup_datetime")).alias("pickup_datetime"),
         wire_text(F.col("tpep_dropoff_datetime")).alias("dropoff_datetime"),
@@ -69,16 +85,14 @@ def trip_events(trips: DataFrame) -> DataFrame:
         F.col("fare_amount").cast("double").alias("fare_amount"),
         F.col("total_amount").cast("double").alias("total_amount"),
     )
-    numeric = ["passenger_count", "trip_distance", "fare_amount", "total_amount"]
-    return fields.withColumn("value", _json(TRIP_EVENT_SCHEMA, numeric))
 
 
 def booking_events(bookings: DataFrame) -> DataFrame:
     """One event per booking row: pickup time as ``yyyy-MM-dd HH:mm:ss`` (null when the
     date or time is unusable), names and status as stored, vehicle ``unknown`` when
-    missing, distance and value 0.0 when missing, and the JSON ``value``."""
+    missing, distance and value 0.0 when missing."""
     pickup = date_and_clock(F.col("booking_date"), F.col("booking_time"))
-    fields = bookings.select(
+    return bookings.select(
         pickup.alias("_order"),
         F.date_format(pickup, "yyyy-MM-dd HH:mm:ss").alias("pickup_datetime"),
         F.col("pickup_location").alias("pickup_zone"),
@@ -88,12 +102,13 @@ def booking_events(bookings: DataFrame) -> DataFrame:
         _missing_to(F.col("ride_distance"), 0.0).alias("ride_distance"),
         _missing_to(F.col("booking_value"), 0.0).alias("booking_value"),
     )
-    return fields.withColumn("value", _json(BOOKING_EVENT_SCHEMA, ["ride_distance", "booking_value"]))
 
 
 def in_send_order(events: DataFrame) -> DataFrame:
-    """Events by ascending pickup time, missing times last (a range-partitioned sort)."""
-    return events.orderBy(F.col("_order").asc_nulls_last()).drop("_order")
+    """Events with their message by ascending pickup time, missing times last. The
+    range-partitioned sort moves the narrow event fields; the JSON text is built after
+    it, so the sort's sampling pass does not serialise every row."""
+    return with_value(events.orderBy(F.col("_order").asc_nulls_last()).drop("_order"))
 
 
 @dataclass(frozen=True)
@@ -113,8 +128,10 @@ def publish(events: DataFrame, sink: TopicSink) -> int:
     time. A parallel writer has no single global send order; the stream's watermark
     tolerates the overlap between concurrently written slices. The count is observed
     during the write itself (no second pass)."""
-    ordered = events.repartitionByRange(F.col("_order").asc_nulls_last()).sortWithinPartitions(
-        F.col("_order").asc_nulls_last()
+    ordered = with_value(
+        events.repartitionByRange(F.col("_order").asc_nulls_last()).sortWithinPartitions(
+            F.col("_order").asc_nulls_last()
+        )
     )
     seen = Observation("published")
     observed = ordered.observe(seen, F.count(F.lit(1)).alias("events"))
