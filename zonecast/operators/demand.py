@@ -6,10 +6,11 @@ Scale notes
   map-side, so a zone holding a third of all events costs one partial row per task and
   bucket, not a hot shuffle partition.
 * The panel is zones x buckets. It is generated per zone with ``explode(sequence(...))``
-  (no cross join) and joined to the counts with both sides hash-partitioned by zone, so
-  the per-zone window functions that follow reuse that partitioning without another
-  shuffle. Each zone contributes exactly one row per bucket, so zone partitions are
-  balanced however skewed the raw events are.
+  (no cross join) from zones that are already hash-partitioned by key, then filled from
+  the counts by a union and a per-cell sum in the same stage, so neither the fill nor the
+  per-zone window functions that follow shuffle the grid. Each zone contributes exactly one row per bucket, so zone
+  partitions are balanced however skewed the raw events are; the panel's size is set by
+  zones and time span, not by event volume.
 """
 
 from __future__ import annotations
@@ -95,20 +96,24 @@ def dense_panel(counts: DataFrame, zone_col: str, minutes: int, extra_cols: tupl
     zone that has a count, with 0 where nothing happened.
 
     ``extra_cols`` are per-zone attributes carried from ``counts`` (for example a zone
-    name next to its id)."""
+    name next to its id).
+
+    The grid rows (count 0) and the non-empty cells are unioned and summed per cell. Both
+    inputs are hash-partitioned by zone alone, and an aggregate (unlike a join) accepts
+    that partitioning for its (zone, bucket) key, so the grid is generated, filled and
+    handed to the per-zone windows downstream in one stage: only the already-aggregated
+    counts are shuffled, never the zones x buckets grid."""
     bounds = window_bounds(counts)
-    schema_cols = [WINDOW, zone_col, *extra_cols, COUNT]
+    keys = [zone_col, *extra_cols]
     if bounds is None:
-        return counts.select(*schema_cols).limit(0)
+        return counts.select(WINDOW, *keys, COUNT).limit(0)
     lo, hi = bounds
-    zones = counts.select(zone_col, *extra_cols).distinct().repartition(zone_col)
+    zones = counts.select(*keys).distinct().repartition(zone_col)
     axis = F.sequence(ntz_literal(lo), ntz_literal(hi), F.expr(f"INTERVAL {minutes} MINUTES"))
-    grid = zones.select(zone_col, *extra_cols, F.explode(axis).alias(WINDOW))
-    cells = counts.select(zone_col, WINDOW, COUNT).repartition(zone_col)
-    panel = grid.join(cells, [zone_col, WINDOW], "left")
-    return panel.select(
-        WINDOW, zone_col, *extra_cols, F.coalesce(F.col(COUNT), F.lit(0)).cast("long").alias(COUNT)
-    )
+    grid = zones.select(*keys, F.explode(axis).alias(WINDOW), F.lit(0).cast("long").alias(COUNT))
+    cells = counts.select(*keys, WINDOW, F.col(COUNT).cast("long").alias(COUNT)).repartition(zone_col)
+    panel = grid.unionByName(cells).groupBy(*keys, WINDOW).agg(F.sum(COUNT).alias(COUNT))
+    return panel.select(WINDOW, *keys, COUNT)
 
 
 def top_cells(counts: DataFrame, zone_col: str, k: int) -> DataFrame:
