@@ -113,3 +113,20 @@ def test_ranked_forecast_is_ordered_and_named(spark, saved, seasonal_dir, monkey
     names = {r.zone_id: (r.Zone, r.Borough) for r in rows}
     assert names.get(2, ("Quay", None)) == ("Quay", None)
     assert names.get(3, (None, None)) == (None, None)
+
+
+def test_zone_errors_match_brute_force(saved, history):
+    rows = forecast._backtest(history).collect()
+    got = {r.zone_id: r for r in forecast._zone_errors(forecast._backtest(history), "zone_id").collect()}
+    by_zone = {}
+    for r in rows:
+        by_zone.setdefault(r.zone_id, []).append((r.predicted, r.actual))
+    assert got.keys() == by_zone.keys()
+    for zone, pairs in by_zone.items():
+        n = len(pairs)
+        mae = sum(abs(p - a) for p, a in pairs) / n
+        rmse = math.sqrt(sum((p - a) ** 2 for p, a in pairs) / n)
+        assert got[zone].windows == n
+        assert got[zone].actual_total == sum(a for _, a in pairs)
+        assert math.isclose(got[zone].mae, mae, rel_tol=1e-9)
+        assert math.isclose(got[zone].rmse, rmse, rel_tol=1e-9)
