@@ -33,5 +33,7 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder

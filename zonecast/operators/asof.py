@@ -79,16 +79,17 @@ def aligned_features(
 
 
 def observed_series_features(counts: DataFrame, zone_col: str) -> DataFrame:
-    """For every non-empty cell of every zone, the observed-history features that hold
-    from that cell until the zone's next non-empty cell: ``n_history`` (cells so far),
-    ``lag_1``, ``lag_2`` and the mean of the latest four. One window pass per zone."""
+    """``counts`` plus ``s``: for every non-empty cell, the observed-history features
+    that hold from that cell until the zone's next non-empty cell, as a struct of
+    ``n_history`` (cells so far), ``lag_1``, ``lag_2`` and ``rolling_mean_4`` (mean of
+    the latest four). One window pass per zone over the sparse counts."""
     w = Window.partitionBy(zone_col).orderBy(WINDOW)
     last4 = w.rowsBetween(-3, 0)
     c = F.col(COUNT)
-    return counts.select(
-        WINDOW, zone_col,
+    state = F.struct(
         F.row_number().over(w).cast("long").alias("n_history"),
         c.cast("double").alias("lag_1"),
         F.lag(c, 1).over(w).cast("double").alias("lag_2"),
         F.avg(c).over(last4).alias("rolling_mean_4"),
     )
+    return counts.select("*", state.alias("s"))

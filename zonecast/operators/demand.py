@@ -91,12 +91,19 @@ def demand_windows(counts: DataFrame) -> DataFrame:
     return windows.select(WINDOW, minute_label(F.col(WINDOW)).alias("label"), is_latest.alias("is_latest"))
 
 
-def dense_panel(counts: DataFrame, zone_col: str, minutes: int, extra_cols: tuple[str, ...] = ()) -> DataFrame:
+def dense_panel(
+    counts: DataFrame,
+    zone_col: str,
+    minutes: int,
+    extra_cols: tuple[str, ...] = (),
+    carried: tuple[str, ...] = (),
+) -> DataFrame:
     """Every bucket from the first to the last non-empty one (both included) for every
     zone that has a count, with 0 where nothing happened.
 
     ``extra_cols`` are per-zone attributes carried from ``counts`` (for example a zone
-    name next to its id).
+    name next to its id); ``carried`` are per-cell columns of ``counts`` that stay on
+    their cell and are null on the filled-in empty cells.
 
     The grid rows (count 0) and the non-empty cells are unioned and summed per cell. Both
     inputs are hash-partitioned by zone alone, and an aggregate (unlike a join) accepts
@@ -106,14 +113,31 @@ def dense_panel(counts: DataFrame, zone_col: str, minutes: int, extra_cols: tupl
     bounds = window_bounds(counts)
     keys = [zone_col, *extra_cols]
     if bounds is None:
-        return counts.select(WINDOW, *keys, COUNT).limit(0)
+        return counts.select(WINDOW, *keys, COUNT, *carried).limit(0)
     lo, hi = bounds
+    types = {f.name: f.dataType for f in counts.schema.fields}
     zones = counts.select(*keys).distinct().repartition(zone_col)
     axis = F.sequence(ntz_literal(lo), ntz_literal(hi), F.expr(f"INTERVAL {minutes} MINUTES"))
-    grid = zones.select(*keys, F.explode(axis).alias(WINDOW), F.lit(0).cast("long").alias(COUNT))
-    cells = counts.select(*keys, WINDOW, F.col(COUNT).cast("long").alias(COUNT)).repartition(zone_col)
-    panel = grid.unionByName(cells).groupBy(*keys, WINDOW).agg(F.sum(COUNT).alias(COUNT))
-    return panel.select(WINDOW, *keys, COUNT)
+    grid = zones.select(
+        *keys, F.explode(axis).alias(WINDOW), F.lit(0).cast("long").alias(COUNT),
+        *[F.lit(None).cast(types[c]).alias(c) for c in carried],
+    )
+    cells = counts.select(*keys, WINDOW, F.col(COUNT).cast("long").alias(COUNT), *carried).repartition(zone_col)
+    panel = grid.unionByName(cells).groupBy(*keys, WINDOW).agg(
+        F.sum(COUNT).alias(COUNT), *[F.max(c).alias(c) for c in carried]
+    )
+    return panel.select(WINDOW, *keys, COUNT, *carried)
+
+
+def bucket_count(bounds: tuple[str, str] | None, minutes: int) -> int:
+    """Number of buckets from the first to the last non-empty one: a bound on any
+    per-bucket table, known before it is built."""
+    if bounds is None:
+        return 0
+    import datetime as dt
+
+    lo, hi = (dt.datetime.fromisoformat(b) for b in bounds)
+    return int((hi - lo).total_seconds() // (60 * minutes)) + 1
 
 
 def top_cells(counts: DataFrame, zone_col: str, k: int) -> DataFrame:
