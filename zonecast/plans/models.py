@@ -54,6 +54,18 @@ def model_path(spark: SparkSession, history: DemandHistory, features: tuple[str,
     return job_path(spark, "models", f"{p.name}-{key}")
 
 
+# Boosting runs several small jobs per tree, so each training task should hold enough
+# rows to outweigh its scheduling cost; more tasks than cores only adds overhead.
+ROWS_PER_TRAINING_TASK = 25_000
+
+
+def training_tasks(spark: SparkSession, rows: int) -> int:
+    """Partitions for the training rows: about ``ROWS_PER_TRAINING_TASK`` rows each,
+    at most the cluster's default parallelism, at least one."""
+    wanted = max(1, -(-rows // ROWS_PER_TRAINING_TASK))
+    return max(1, min(wanted, spark.sparkContext.defaultParallelism))
+
+
 def train(history: DemandHistory, features: tuple[str, ...] | None = None, save: bool = True) -> SavedModel:
     """Fit the profile's model on the training side of the time split, score the test
     side, and (by default) save model, dictionary and report. The feature table is
@@ -65,13 +77,14 @@ def train(history: DemandHistory, features: tuple[str, ...] | None = None, save:
     feats = history.features
     cutoff = history.cutoff
     stable = cut_lineage(feats.select("pickup_window", *features, "target"))
-    train_rows = stable.where(FT.is_train(cutoff))
+    sizes = FT.split_summary(stable, cutoff).first()
+    tasks = training_tasks(spark, sizes["train_rows"])
+    train_rows = stable.where(FT.is_train(cutoff)).coalesce(tasks)
     test_rows = stable.where(~FT.is_train(cutoff))
     model = M.fit(M.with_features_cast(train_rows, features), features, profile.trees, profile.depth,
                   profile.learning_rate)
     scored = M.predict(model, M.with_features_cast(test_rows, features))
     metrics = FT.error_metrics(scored, "target", M.PREDICTION).first()
-    sizes = FT.split_summary(stable, cutoff).first()
     report = spark.createDataFrame(
         [(sizes["train_rows"], sizes["test_rows"], sizes["cutoff"], metrics["mae"], metrics["rmse"])],
         "train_rows long, test_rows long, cutoff timestamp_ntz, mae double, rmse double",
