@@ -78,8 +78,7 @@ def test_restart_neither_recounts_nor_loses(spark, topic_dir, tmp_path):
 
 
 def test_stream_totals_equal_batch_counts(spark, sf001, tmp_path):
-    from zonecast.streaming.events import decode, TRIP_EVENT_SCHEMA
-    from zonecast.functions.timefn import floor_to_bucket
+    from zonecast.streaming.events import TRIP_EVENT_SCHEMA, decode
 
     run = C.count_topic(spark, C.table_topic(sf001, "trip_topic"), TRIPS, str(tmp_path / "full"))
     events = decode(read_table(spark, sf001, "trip_topic"), TRIP_EVENT_SCHEMA).where(F.col("pickup_ts").isNotNull())

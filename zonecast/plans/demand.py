@@ -12,7 +12,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonecast.operators import demand as D
 from zonecast.operators import features as FT
@@ -108,10 +107,6 @@ def booking_history(spark: SparkSession, data_dir: str) -> DemandHistory:
     return DemandHistory(spark, data_dir, BOOKINGS)
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
 def as_of_text(value) -> str | None:
     """Accept ``as_of`` as text or a datetime; return ``yyyy-MM-dd HH:mm:ss`` text."""
     if value is None:
@@ -119,7 +114,3 @@ def as_of_text(value) -> str | None:
     if hasattr(value, "strftime"):
         return value.strftime("%Y-%m-%d %H:%M:%S")
     return str(value)
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from zonecast.operators import features as FT
 from zonecast.operators import model as M
 from zonecast.plans.demand import DemandHistory, booking_history, trip_history
-from zonecast.profiles import BOOKINGS, TRIPS, DemandProfile
+from zonecast.profiles import BOOKINGS, TRIPS
 from zonecast.workspace import cut_lineage, fingerprint, job_path
 
 
@@ -181,7 +180,3 @@ def trip_history_length_experiment(spark: SparkSession, data_dir: str) -> DataFr
         report = load_or_train(history).report
         parts.append(report.select(F.lit(days).alias("range_days"), "train_rows", "test_rows", "cutoff", "mae", "rmse"))
     return parts[0].unionByName(parts[1])
-
-
-def persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
