@@ -66,3 +66,27 @@ def test_repaired_text_is_written_in_order(spark, sf001, tmp_path):
     expected = [r[0] for r in repaired.orderBy("line_no").select("line").collect()]
     assert sorted(written) == sorted(expected)
     assert len(written) == len(expected)
+
+
+def test_decode_counts_unreadable_records_while_running(spark, sf001):
+    from pyspark.sql import Observation
+
+    from zonecast.sources.tables import read_table
+    from zonecast.streaming.events import count_unreadable
+
+    seen = Observation("decode")
+    decoded = streams.trip_event_decode(spark, sf001, observe=seen)
+    rows = decoded.collect()
+    records = read_table(spark, sf001, "trip_topic")
+    assert seen.get["records"] == len(rows) == records.count()
+    assert seen.get["unreadable"] == count_unreadable(records) > 0
+
+
+def test_stream_reports_unreadable_records(spark, sf001, tmp_path):
+    from zonecast.profiles import TRIPS
+    from zonecast.sources.tables import read_table
+    from zonecast.streaming import counts as C
+    from zonecast.streaming.events import count_unreadable
+
+    run = C.count_topic(spark, C.table_topic(sf001, "trip_topic"), TRIPS, str(tmp_path / "s"))
+    assert run.unreadable == count_unreadable(read_table(spark, sf001, "trip_topic"))

@@ -38,22 +38,26 @@ def booking_event_publish(spark: SparkSession, data_dir: str, sink: E.TopicSink
     return _publish(spark, E.booking_events(read_bookings(spark, data_dir)), BOOKINGS, data_dir, sink)
 
 
-def trip_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip topic record decoded into typed fields and its UTC pickup time."""
+def trip_event_decode(spark: SparkSession, data_dir: str, observe=E.DECODE_METRICS) -> DataFrame:
+    """Every trip topic record decoded into typed fields and its UTC pickup time; bad
+    records give nulls, never a failure. While the result is computed, the number of
+    records whose JSON could not be read is observed under ``observe``."""
     records = read_table(spark, data_dir, TRIPS.topic_table)
-    return E.decode(records, E.TRIP_EVENT_SCHEMA)
+    return E.decode(records, E.TRIP_EVENT_SCHEMA, observe=observe)
 
 
-def booking_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every booking topic record decoded into typed fields and its UTC pickup time."""
+def booking_event_decode(spark: SparkSession, data_dir: str, observe=E.DECODE_METRICS) -> DataFrame:
+    """Every booking topic record decoded into typed fields and its UTC pickup time,
+    with the unreadable-record count observed as for trips."""
     records = read_table(spark, data_dir, BOOKINGS.topic_table)
-    return E.decode(records, E.BOOKING_EVENT_SCHEMA)
+    return E.decode(records, E.BOOKING_EVENT_SCHEMA, observe=observe)
 
 
 def _count(spark: SparkSession, data_dir: str, profile: DemandProfile, source=None) -> DataFrame:
     source = source or C.table_topic(data_dir, profile.topic_table)
     run = C.count_topic(spark, source, profile, fresh_path(spark, "streams", profile.name))
-    log.info("%s stream: %d rows dropped by the watermark", profile.name, run.dropped_by_watermark)
+    log.info("%s stream: %d rows dropped by the watermark, %d records unreadable",
+             profile.name, run.dropped_by_watermark, run.unreadable)
     return run.counts()
 
 

@@ -63,11 +63,15 @@ def table_topic(data_dir: str, table: str) -> TopicSource:
     return TopicSource(folder=data_dir, file_glob=f"{table}.parquet")
 
 
+READ_METRICS = "topic_records"
+
+
 def windowed_counts(records: DataFrame, profile: DemandProfile) -> DataFrame:
     """Running count per (tumbling window, zone) of decoded events with a watermark on
     pickup time. Records whose pickup text does not parse are not counted; a null zone
-    is a group of its own."""
-    events = decode(records, event_schema(profile))
+    is a group of its own. Each micro-batch reports how many records it read and how
+    many were not readable JSON (``observedMetrics`` of the progress)."""
+    events = decode(records, event_schema(profile), observe=READ_METRICS)
     zone = profile.stream_zone_col
     agg = (
         events.withWatermark("pickup_ts", profile.watermark)
@@ -121,6 +125,16 @@ class StreamRun:
             for pr in self.progress for op in pr.get("stateOperators", [])
         )
 
+    @property
+    def unreadable(self) -> int:
+        """Records whose JSON could not be read, over all batches run."""
+        total = 0
+        for pr in self.progress:
+            metrics = (pr.get("observedMetrics") or {}).get(READ_METRICS)
+            if metrics is not None:
+                total += int(metrics["unreadable"] or 0)
+        return total
+
     def watermarks(self) -> list[tuple[int, str | None]]:
         """(batch id, event-time watermark in force) for every batch run."""
         return sorted({(pr["batchId"], pr.get("eventTime", {}).get("watermark")) for pr in self.progress})

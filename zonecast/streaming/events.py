@@ -59,6 +59,8 @@ def _json(schema: T.StructType, numeric: list[str]) -> Column:
     return F.when(F.coalesce(non_finite, F.lit(False)), fixed).otherwise(text)
 
 
+DECODE_METRICS = "decoded_records"
+
 TRIP_NUMBERS = ["passenger_count", "trip_distance", "fare_amount", "total_amount"]
 BOOKING_NUMBERS = ["ride_distance", "booking_value"]
 
@@ -148,11 +150,26 @@ def publish(events: DataFrame, sink: TopicSink) -> int:
     return int(seen.get.get("events", 0))
 
 
-def decode(records: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode(
+    records: DataFrame,
+    schema: T.StructType,
+    keep: tuple[str, ...] = (),
+    observe: Observation | str | None = None,
+) -> DataFrame:
     """Topic records -> ``partition, offset``, any ``keep`` columns, the typed event
     fields and ``pickup_ts`` (the pickup text as a UTC instant, null when unreadable).
-    Works on batch and streaming frames."""
+    Works on batch and streaming frames.
+
+    With ``observe`` (an ``Observation`` or a metric name), the job also counts the
+    records read and those whose JSON could not be read, while it runs: no extra pass.
+    Named metrics reach query listeners and a stream's progress (``observedMetrics``)."""
     parsed = F.from_json(F.col("value").cast("string"), schema)
+    if observe is not None:
+        records = records.observe(
+            observe,
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(unreadable(records), 1)).alias("unreadable"),
+        )
     return records.select(
         "partition", "offset", *keep, parsed.alias("_e")
     ).select(
