@@ -90,3 +90,18 @@ def test_stream_reports_unreadable_records(spark, sf001, tmp_path):
 
     run = C.count_topic(spark, C.table_topic(sf001, "trip_topic"), TRIPS, str(tmp_path / "s"))
     assert run.unreadable == count_unreadable(read_table(spark, sf001, "trip_topic"))
+
+
+def test_events_round_trip_through_the_decoder(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from zonecast.streaming.events import TRIP_EVENT_SCHEMA, decode
+
+    events = streams.trip_event_publish(spark, sf001)
+    as_records = events.select(
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.col("value").cast("binary").alias("value"), *[F.col(f.name).alias(f"_{f.name}") for f in TRIP_EVENT_SCHEMA],
+    )
+    back = decode(as_records, TRIP_EVENT_SCHEMA, keep=tuple(f"_{f.name}" for f in TRIP_EVENT_SCHEMA))
+    mismatches = back.where(" OR ".join(f"NOT ({f.name} <=> _{f.name})" for f in TRIP_EVENT_SCHEMA)).count()
+    assert mismatches == 0

@@ -85,3 +85,19 @@ def test_stream_totals_equal_batch_counts(spark, sf001, tmp_path):
     batch = events.groupBy(F.window("pickup_ts", "5 minutes").start.alias("window_start"), "pickup_zone_id").count()
     got = {(r.window_start, r.pickup_zone_id): r.trip_count for r in run.counts().collect()}
     assert got == {(r.window_start, r.pickup_zone_id): r["count"] for r in batch.collect()}
+
+
+def test_long_running_query_counts_new_files_until_stopped(spark, topic_dir, tmp_path):
+    import shutil
+
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    run = C.StreamRun(spark, TRIPS, str(tmp_path / "live"))
+    query = C.start(run, C.TopicSource(folder=str(incoming)), every="1 second")
+    try:
+        shutil.copy(f"{topic_dir}/trip_topic.parquet", incoming / "part-0.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _keyed(run.counts()) == {("10:00", 1): 3, ("10:05", 1): 1, ("10:00", None): 1, ("10:20", 1): 2,
+                                    ("10:10", 1): 1}

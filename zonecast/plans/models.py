@@ -24,7 +24,8 @@ from zonecast.operators import features as FT
 from zonecast.operators import model as M
 from zonecast.plans.demand import DemandHistory, booking_history, trip_history
 from zonecast.profiles import BOOKINGS, TRIPS
-from zonecast.workspace import cut_lineage, fingerprint, job_path
+from zonecast.sources.tables import table_path
+from zonecast.workspace import cut_lineage, fingerprint, job_path, path_signature
 
 
 @dataclass
@@ -45,9 +46,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def model_path(spark: SparkSession, history: DemandHistory, features: tuple[str, ...]) -> str:
+    """Folder of the saved model for this input table (by location and file metadata)
+    and these training parameters."""
     p = history.profile
+    table = table_path(history.data_dir, "taxi_trips" if history.is_trips else "ride_bookings")
+    location = os.path.abspath(table) if "://" not in table else table
     key = fingerprint(
-        os.path.abspath(history.data_dir) if "://" not in history.data_dir else history.data_dir,
+        location, path_signature(spark, table),
         history.start, history.end, features, p.trees, p.depth, p.learning_rate, p.split_quantile,
     )
     return job_path(spark, "models", f"{p.name}-{key}")

@@ -167,6 +167,29 @@ def run_once(run: StreamRun, source: TopicSource) -> list[dict]:
     return new
 
 
+def start(run: StreamRun, source: TopicSource, every: str = "30 seconds", echo: bool = False):
+    """Start the count as a long-running query that processes new records every
+    ``every`` until it is stopped; returns the ``StreamingQuery``. With ``echo`` each
+    batch's changed groups are also printed, untruncated, on the Spark driver's console
+    (for watching a small topic by eye)."""
+    spark = run.spark
+    writer = _changelog_writer(run)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writer(batch, batch_id)
+        if echo:
+            spark.read.parquet(f"{run.changelog_path}/batch_id={batch_id}").show(truncate=False)
+
+    counts = windowed_counts(source.read_stream(spark), run.profile)
+    return (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", run.checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def count_topic(spark: SparkSession, source: TopicSource, profile: DemandProfile, workdir: str) -> StreamRun:
     """Count the whole topic from the earliest offset in one trigger."""
     run = StreamRun(spark, profile, workdir)

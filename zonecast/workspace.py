@@ -63,6 +63,20 @@ def fingerprint(*items: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+def path_signature(spark: SparkSession, path: str) -> str:
+    """Size, file count and modification time of a file or folder, from the file system's
+    metadata (no data is read). Output derived from an input is keyed by this, so
+    replaced input never meets stale derived output."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return "missing"
+    summary = fs.getContentSummary(jpath)
+    status = fs.getFileStatus(jpath)
+    return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that retries and the
     many passes of model training do not replay a long window/join lineage."""
