@@ -78,6 +78,7 @@ def trip_events(trips: DataFrame) -> DataFrame:
     the pickup time used to send in time order; :func:`with_value` adds the message."""
     return trips.select(
         F.col("tpep_pickup_datetime").alias("_order"),
+        F.monotonically_increasing_id().alias("_seq"),
         wire_text(F.col("tpep_pickup_datetime")).alias("pickup_datetime"),
         wire_text(F.col("tpep_dropoff_datetime")).alias("dropoff_datetime"),
         F.col("PULocationID").cast("int").alias("pickup_zone_id"),
@@ -96,6 +97,7 @@ def booking_events(bookings: DataFrame) -> DataFrame:
     pickup = date_and_clock(F.col("booking_date"), F.col("booking_time"))
     return bookings.select(
         pickup.alias("_order"),
+        F.monotonically_increasing_id().alias("_seq"),
         F.date_format(pickup, "yyyy-MM-dd HH:mm:ss").alias("pickup_datetime"),
         F.col("pickup_location").alias("pickup_zone"),
         F.col("drop_location").alias("drop_zone"),
@@ -106,11 +108,19 @@ def booking_events(bookings: DataFrame) -> DataFrame:
     )
 
 
+def _send_order() -> list[Column]:
+    """Pickup time, missing last, then the row's position in its input split. Equal
+    times may go in any order; the position spreads a time (or the missing time) shared
+    by a large share of rows over many range partitions instead of one task, and it is
+    the same when a task is retried, because the input splits are."""
+    return [F.col("_order").asc_nulls_last(), F.col("_seq").asc()]
+
+
 def in_send_order(events: DataFrame) -> DataFrame:
     """Events with their message by ascending pickup time, missing times last. The
     range-partitioned sort moves the narrow event fields; the JSON text is built after
     it, so the sort's sampling pass does not serialise every row."""
-    return with_value(events.orderBy(F.col("_order").asc_nulls_last()).drop("_order"))
+    return with_value(events.orderBy(*_send_order()).drop("_order", "_seq"))
 
 
 @dataclass(frozen=True)
@@ -125,16 +135,13 @@ class TopicSink:
 def publish(events: DataFrame, sink: TopicSink) -> int:
     """Write each event's ``value`` as one message and return how many were written.
 
-    Events are range-partitioned by pickup time and sorted within each partition, so
+    Events are range-partitioned by pickup time (ties spread by input position) and
+    sorted within each partition, so
     every writer task sends its time slice in order and part files follow each other in
     time. A parallel writer has no single global send order; the stream's watermark
     tolerates the overlap between concurrently written slices. The count is observed
     during the write itself (no second pass)."""
-    ordered = with_value(
-        events.repartitionByRange(F.col("_order").asc_nulls_last()).sortWithinPartitions(
-            F.col("_order").asc_nulls_last()
-        )
-    )
+    ordered = with_value(events.repartitionByRange(*_send_order()).sortWithinPartitions(*_send_order()))
     seen = Observation("published")
     observed = ordered.observe(seen, F.count(F.lit(1)).alias("events"))
     if sink.bootstrap_servers:
