@@ -47,3 +47,27 @@ def trips_from_grid(start: dt.datetime, grid: dict[int, list[int]], minutes: int
             for k in range(n):
                 rows.append(trip(start + dt.timedelta(minutes=minutes * i, seconds=30 + k), zone))
     return rows
+
+
+BOOKING_TYPES = pa.schema([
+    ("booking_date", pa.string()), ("booking_time", pa.string()), ("booking_id", pa.string()),
+    ("booking_status", pa.string()), ("customer_id", pa.string()), ("vehicle_type", pa.string()),
+    ("pickup_location", pa.string()), ("drop_location", pa.string()), ("avg_vtat", pa.float64()),
+    ("avg_ctat", pa.float64()), ("canceled_rides_by_customer", pa.bool_()),
+    ("reason_for_canceling_by_customer", pa.string()), ("canceled_rides_by_driver", pa.bool_()),
+    ("reason_for_canceling_by_driver", pa.string()), ("incomplete_rides", pa.bool_()),
+    ("incomplete_rides_reason", pa.string()), ("booking_value", pa.float64()), ("ride_distance", pa.float64()),
+    ("driver_ratings", pa.float64()), ("customer_rating", pa.float64()),
+])
+
+
+def booking(when: dt.datetime, zone: str | None, n: int, status: str = "Success") -> dict:
+    return {
+        "booking_date": when.strftime("%Y-%m-%d"), "booking_time": when.strftime("%H:%M"),
+        "booking_id": f"CNR{n:09d}", "booking_status": status, "customer_id": f"CUST{n % 999999:06d}",
+        "vehicle_type": "Auto", "pickup_location": zone, "drop_location": "Quay", "avg_vtat": None, "avg_ctat": None,
+        "canceled_rides_by_customer": status == "Canceled by Customer", "reason_for_canceling_by_customer": None,
+        "canceled_rides_by_driver": False, "reason_for_canceling_by_driver": None, "incomplete_rides": False,
+        "incomplete_rides_reason": None, "booking_value": 100.0, "ride_distance": 3.5,
+        "driver_ratings": None, "customer_rating": None,
+    }
