@@ -1,14 +1,15 @@
 """Model training, the saved-model registry and everything that scores with it.
 
 Saved models live below the shared job folder (``spark.checkpoint.dir``), one folder per
-profile, input folder and training parameters:
+profile, input table and training parameters, with one version per training run:
 
-    <shared>/zonecast/models/<profile>-<key>/model        PipelineModel
-    <shared>/zonecast/models/<profile>-<key>/dictionary   zone dictionary (bookings)
-    <shared>/zonecast/models/<profile>-<key>/report       one-row training report
+    <shared>/zonecast/models/<profile>-<key>/v=<time>-<id>/model        PipelineModel
+    <shared>/zonecast/models/<profile>-<key>/v=<time>-<id>/dictionary   zone dictionary (bookings)
+    <shared>/zonecast/models/<profile>-<key>/v=<time>-<id>/report       one-row training report
 
-The report is written last and marks a complete save. Jobs that need "the saved model"
-load it from there and train it first only when it is missing.
+The report is written last and marks a complete save. Retraining adds a version and
+never deletes an earlier one. Jobs that need "the saved model" load the latest complete
+version and train one first only when there is none.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from zonecast.operators import model as M
 from zonecast.plans.demand import DemandHistory, booking_history, trip_history
 from zonecast.profiles import BOOKINGS, TRIPS
 from zonecast.sources.tables import table_path
-from zonecast.workspace import cut_lineage, fingerprint, job_path, path_signature
+from zonecast.workspace import cut_lineage, fingerprint, job_path, latest_version, new_version, path_signature
 
 
 @dataclass
@@ -38,13 +39,6 @@ class SavedModel:
     dictionary: DataFrame | None = None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def model_path(spark: SparkSession, history: DemandHistory, features: tuple[str, ...]) -> str:
     """Folder of the saved model for this input table (by location and file metadata)
     and these training parameters."""
@@ -93,13 +87,13 @@ def train(history: DemandHistory, features: tuple[str, ...] | None = None, save:
         [(sizes["train_rows"], sizes["test_rows"], sizes["cutoff"], metrics["mae"], metrics["rmse"])],
         "train_rows long, test_rows long, cutoff timestamp_ntz, mae double, rmse double",
     )
-    path = model_path(spark, history, features)
+    path = new_version(model_path(spark, history, features))
     dictionary = None if history.is_trips else history.dictionary
     if save:
-        model.write().overwrite().save(f"{path}/model")
+        model.save(f"{path}/model")
         if dictionary is not None:
-            dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
-        report.write.mode("overwrite").parquet(f"{path}/report")
+            dictionary.write.parquet(f"{path}/dictionary")
+        report.write.parquet(f"{path}/report")
         report = spark.read.parquet(f"{path}/report")
         if dictionary is not None:
             dictionary = spark.read.parquet(f"{path}/dictionary")
@@ -110,8 +104,8 @@ def load(history: DemandHistory, features: tuple[str, ...] | None = None) -> Sav
     """The saved model for this input and parameters, or None when there is none."""
     spark = history.spark
     features = tuple(features or history.profile.features)
-    path = model_path(spark, history, features)
-    if not _exists(spark, f"{path}/report"):
+    path = latest_version(spark, model_path(spark, history, features), "report")
+    if path is None:
         return None
     model = PipelineModel.load(f"{path}/model")
     dictionary = None if history.is_trips else spark.read.parquet(f"{path}/dictionary")
@@ -125,8 +119,8 @@ def load_or_train(history: DemandHistory, features: tuple[str, ...] | None = Non
 def booking_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary saved with the booking model when one exists, else a fresh fit."""
     history = booking_history(spark, data_dir)
-    path = model_path(spark, history, BOOKINGS.features)
-    if _exists(spark, f"{path}/report"):
+    path = latest_version(spark, model_path(spark, history, BOOKINGS.features), "report")
+    if path is not None:
         return spark.read.parquet(f"{path}/dictionary")
     return history.dictionary
 

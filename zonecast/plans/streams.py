@@ -15,13 +15,15 @@ from zonecast.profiles import BOOKINGS, TRIPS, DemandProfile
 from zonecast.sources.tables import read_bookings, read_table, read_trips
 from zonecast.streaming import counts as C
 from zonecast.streaming import events as E
-from zonecast.workspace import fingerprint, fresh_path, job_path
+from zonecast.workspace import fingerprint, fresh_path, job_path, new_version
 
 log = logging.getLogger(__name__)
 
 
 def _publish(spark: SparkSession, events: DataFrame, profile: DemandProfile, data_dir: str, sink) -> DataFrame:
-    sink = sink or E.TopicSink(topic=profile.topic, folder=job_path(spark, "topics", profile.topic, fingerprint(data_dir)))
+    if sink is None:
+        folder = new_version(job_path(spark, "topics", profile.topic, fingerprint(data_dir)))
+        sink = E.TopicSink(topic=profile.topic, folder=folder)
     published = E.publish(events, sink)
     log.info("published %d %s events to %s", published, profile.name, sink.folder or sink.topic)
     return E.in_send_order(events)

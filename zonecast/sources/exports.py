@@ -26,11 +26,12 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     return lines.select("line_no", repair_export_line(F.col("line")).alias("line"))
 
 
-def write_repaired_text(repaired: DataFrame, path: str) -> None:
-    """Write repaired lines as text in ``line_no`` order, replacing earlier output.
-    A range sort keeps the order across part files (part 0 holds the first lines)."""
+def write_repaired_text(repaired: DataFrame, path: str, replace: bool = True) -> None:
+    """Write repaired lines as text in ``line_no`` order; with ``replace`` any earlier
+    output at ``path`` is replaced, else ``path`` must be new. A range sort keeps the
+    order across part files (part 0 holds the first lines)."""
     repaired.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.mode(
-        "overwrite"
+        "overwrite" if replace else "errorifexists"
     ).text(path)
 
 

@@ -217,7 +217,7 @@ def replay(spark: SparkSession, topic: DataFrame, profile: DemandProfile, workdi
         part = topic.where(
             (F.col("timestamp") >= F.timestamp_micros(F.lit(a))) & (F.col("timestamp") < F.timestamp_micros(F.lit(b)))
         )
-        part.write.mode("overwrite").parquet(f"{stage}/slice={i:05d}")
+        part.write.parquet(f"{stage}/slice={i:05d}")
         for pr in run_once(run, source):
             if pr.get("numInputRows", 0) > 0:
                 run.slices[pr["batchId"]] = i

@@ -130,6 +130,7 @@ class TopicSink:
     topic: str
     bootstrap_servers: str | None = None
     folder: str | None = None
+    replace: bool = False  # offline only: replace earlier output in ``folder``
 
 
 def publish(events: DataFrame, sink: TopicSink) -> int:
@@ -151,7 +152,7 @@ def publish(events: DataFrame, sink: TopicSink) -> int:
          .option("topic", sink.topic)
          .save())
     elif sink.folder:
-        observed.select("value").write.mode("overwrite").text(sink.folder)
+        observed.select("value").write.mode("overwrite" if sink.replace else "errorifexists").text(sink.folder)
     else:
         raise ValueError("TopicSink needs bootstrap_servers or folder")
     return int(seen.get.get("events", 0))

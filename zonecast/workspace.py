@@ -9,6 +9,7 @@ machine-local folder on a real cluster. Only a local-mode session without the se
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 import tempfile
@@ -57,6 +58,33 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return job_path(spark, *parts, uuid.uuid4().hex)
 
 
+def new_version(base: str) -> str:
+    """A fresh version folder below ``base`` (``v=<UTC time>-<id>``, sortable by time).
+    Jobs write library-chosen output into a new version instead of overwriting an earlier
+    run's folder; readers take the latest complete version."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base}/v={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, base: str, marker: str) -> str | None:
+    """The newest ``v=...`` folder below ``base`` that holds ``marker`` (the part a
+    writer saves last), or None. Uses file-system listing only."""
+    jvm = spark.sparkContext._jvm
+    jbase = jvm.org.apache.hadoop.fs.Path(base)
+    fs = jbase.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jbase):
+        return None
+    versions = sorted(
+        (st.getPath().getName() for st in fs.listStatus(jbase)
+         if st.isDirectory() and st.getPath().getName().startswith("v=")),
+        reverse=True,
+    )
+    for name in versions:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/{marker}")):
+            return f"{base}/{name}"
+    return None
+
+
 def fingerprint(*items: object) -> str:
     """Short stable key for a set of inputs and parameters, used to name saved models."""
     text = "|".join(str(i) for i in items)
