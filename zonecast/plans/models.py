@@ -35,7 +35,6 @@ class SavedModel:
     model: PipelineModel
     report: DataFrame
     features: tuple[str, ...]
-    cutoff: FT.Cutoff
     dictionary: DataFrame | None = None
 
 
@@ -97,7 +96,7 @@ def train(history: DemandHistory, features: tuple[str, ...] | None = None, save:
         report = spark.read.parquet(f"{path}/report")
         if dictionary is not None:
             dictionary = spark.read.parquet(f"{path}/dictionary")
-    return SavedModel(path, model, report, features, cutoff, dictionary)
+    return SavedModel(path, model, report, features, dictionary)
 
 
 def load(history: DemandHistory, features: tuple[str, ...] | None = None) -> SavedModel | None:
@@ -109,7 +108,7 @@ def load(history: DemandHistory, features: tuple[str, ...] | None = None) -> Sav
         return None
     model = PipelineModel.load(f"{path}/model")
     dictionary = None if history.is_trips else spark.read.parquet(f"{path}/dictionary")
-    return SavedModel(path, model, spark.read.parquet(f"{path}/report"), features, history.cutoff, dictionary)
+    return SavedModel(path, model, spark.read.parquet(f"{path}/report"), features, dictionary)
 
 
 def load_or_train(history: DemandHistory, features: tuple[str, ...] | None = None) -> SavedModel:
