@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.profiles import BOOKINGS, TRIPS, DemandProfile
@@ -21,12 +23,16 @@ log = logging.getLogger(__name__)
 
 
 def _publish(spark: SparkSession, events: DataFrame, profile: DemandProfile, data_dir: str, sink) -> DataFrame:
+    """Sort the events into send order once, publish them from that sorted frame and
+    return it. The sorted events are kept on disk between the two uses, which costs less
+    than a second range sort (a sampling pass plus a full shuffle)."""
     if sink is None:
         folder = new_version(job_path(spark, "topics", profile.topic, fingerprint(data_dir)))
         sink = E.TopicSink(topic=profile.topic, folder=folder)
-    published = E.publish(events, sink)
+    ordered = E.in_send_order(events).persist(StorageLevel.DISK_ONLY)
+    published = E.publish(ordered, sink, in_order=True)
     log.info("published %d %s events to %s", published, profile.name, sink.folder or sink.topic)
-    return E.in_send_order(events)
+    return ordered
 
 
 def trip_event_publish(spark: SparkSession, data_dir: str, sink: E.TopicSink | None = None) -> DataFrame:

@@ -133,16 +133,19 @@ class TopicSink:
     replace: bool = False  # offline only: replace earlier output in ``folder``
 
 
-def publish(events: DataFrame, sink: TopicSink) -> int:
+def publish(events: DataFrame, sink: TopicSink, in_order: bool = False) -> int:
     """Write each event's ``value`` as one message and return how many were written.
 
-    Events are range-partitioned by pickup time (ties spread by input position) and
-    sorted within each partition, so
-    every writer task sends its time slice in order and part files follow each other in
-    time. A parallel writer has no single global send order; the stream's watermark
-    tolerates the overlap between concurrently written slices. The count is observed
-    during the write itself (no second pass)."""
-    ordered = with_value(events.repartitionByRange(*_send_order()).sortWithinPartitions(*_send_order()))
+    Unless ``in_order`` says the events already come from :func:`in_send_order`, they
+    are range-partitioned by pickup time (ties spread by input position) and sorted
+    within each partition, so every writer task sends its time slice in order and part
+    files follow each other in time. A parallel writer has no single global send order;
+    the stream's watermark tolerates the overlap between concurrently written slices. The
+    count is observed during the write itself (no second pass)."""
+    if in_order:
+        ordered = events
+    else:
+        ordered = with_value(events.repartitionByRange(*_send_order()).sortWithinPartitions(*_send_order()))
     seen = Observation("published")
     observed = ordered.observe(seen, F.count(F.lit(1)).alias("events"))
     if sink.bootstrap_servers:
