@@ -94,3 +94,15 @@ def test_forecast_table_replaces_rows_of_the_same_window(spark, small_trips, fas
     assert current.count() == 4
     assert current.select("as_of").distinct().count() == 2
     assert spark.read.parquet(table).count() == 6  # earlier writes are kept, not deleted
+
+
+def test_parsed_bookings_round_trip_through_csv(spark, sf001, tmp_path):
+    from zonecast.plans import exports
+    from zonecast.sources.exports import write_booking_csv
+
+    rows = exports.booking_line_parse(spark, sf001, quarantine_path=str(tmp_path / "q")).drop("line_no")
+    out = str(tmp_path / "csv")
+    write_booking_csv(rows, out)
+    back = read_booking_csv(spark, out)
+    assert back.columns == rows.columns
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0

@@ -35,6 +35,15 @@ def write_repaired_text(repaired: DataFrame, path: str, replace: bool = True) ->
     ).text(path)
 
 
+def write_booking_csv(rows: DataFrame, path: str) -> None:
+    """Write typed booking rows as CSV with the export's header names (every part file
+    starts with the header), readable again with ``tables.read_booking_csv``. ``path``
+    must be new."""
+    named = rows.select(*[F.col(col).alias(header) for header, col, _ in BOOKING_FIELDS])
+    # keep outer spaces: a zone name with a trailing space is a different zone
+    named.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as ``(line_no, line)``; numbers follow file and line order."""
     raw = spark.read.text(path).select(F.col("value").alias("line"))
