@@ -130,3 +130,9 @@ def test_zone_errors_match_brute_force(saved, history):
         assert got[zone].actual_total == sum(a for _, a in pairs)
         assert math.isclose(got[zone].mae, mae, rel_tol=1e-9)
         assert math.isclose(got[zone].rmse, rmse, rel_tol=1e-9)
+
+
+def test_training_without_history_says_why(spark, tmp_path):
+    write_table(str(tmp_path), "taxi_trips", trips_from_grid(START, {1: [1, 2, 3]}), TRIP_TYPES)
+    with pytest.raises(ValueError, match="no trips training rows"):
+        models.train(DemandHistory(spark, str(tmp_path), FAST))

@@ -75,6 +75,11 @@ def train(history: DemandHistory, features: tuple[str, ...] | None = None, save:
     cutoff = history.cutoff
     stable = cut_lineage(feats.select("pickup_window", *features, "target"))
     sizes = FT.split_summary(stable, cutoff).first()
+    if not sizes["train_rows"]:
+        raise ValueError(
+            f"no {profile.name} training rows in {history.data_dir}: a zone needs at least six "
+            "consecutive buckets of history before it yields a feature row"
+        )
     tasks = training_tasks(spark, sizes["train_rows"])
     train_rows = stable.where(FT.is_train(cutoff)).coalesce(tasks)
     test_rows = stable.where(~FT.is_train(cutoff))
