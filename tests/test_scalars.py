@@ -65,7 +65,7 @@ def test_strict_fields(spark):
     df = spark.createDataFrame(list(zip(ints, nums)), "i string, n string")
     got = df.select(strict_int(F.col("i")), strict_number(F.col("n"))).collect()
     assert [r[0] for r in got] == [7, 7, 7, 99, -1, 3, None, None, None, None, None, None, None]
-    assert [r[1] for r in got] == [10.0, -2.0, 4.5, 4.5, 0.5, None, None, None, None, None, None, None, 7.0]
+    assert [r[1] for r in got] == [10.0, -2.0, 4.5, None, 0.5, None, None, None, None, None, None, None, 7.0]
 
 
 def test_dictionary_code_point_order(spark):

@@ -43,9 +43,10 @@ def strict_int(text: Column) -> Column:
     return F.when(core.rlike(INT_TEXT), core.try_cast("int"))
 
 
-def strict_number(text: Column, allow_outer_space: bool = True) -> Column:
+def strict_number(text: Column, allow_outer_space: bool = False) -> Column:
     """Finite decimal number with optional sign, point and exponent (``1e1``, ``-2``).
-    ``NaN``, ``Infinity``, ``3,5``, ``0x10`` and overflow to infinity give null."""
+    ``NaN``, ``Infinity``, ``3,5``, ``0x10``, overflow to infinity and (unless
+    ``allow_outer_space``) surrounding white space give null."""
     core = strip_outer_space(text) if allow_outer_space else text
     value = core.try_cast("double")
     finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))

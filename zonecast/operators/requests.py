@@ -1,7 +1,8 @@
 """Scoring request validation: typed fields from received text, with a reject reason.
 
-Requests arrive as text. Each field is parsed strictly (see ``functions.text``); the
-first failing field, in declaration order, names the rejection. Validation is a single
+Requests arrive as text. Each field is parsed strictly (see ``functions.text``): integer
+fields may carry outer white space, number fields may not. The first failing field, in
+declaration order, names the rejection. Validation is a single
 projection, so it runs the same on a batch table and on a stream of requests.
 """
 

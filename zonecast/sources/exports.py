@@ -60,7 +60,7 @@ def _typed(text, typ):
     if isinstance(typ, T.BooleanType):
         return strict_boolean(empty_to_null)
     if isinstance(typ, T.DoubleType):
-        return strict_number(empty_to_null, allow_outer_space=False)
+        return strict_number(empty_to_null)
     return empty_to_null
 
 
