@@ -40,3 +40,22 @@ def test_partitioning_changes_nothing(spark):
         feats = FT.feature_table(panel, "zone_id", True)
         results.append(sorted(tuple(r) for r in feats.select(F.col("*")).collect()))
     assert results[0] == results[1]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cells, st.integers(0, 60))
+def test_observed_features_match_brute_force(spark, sparse, as_of_bucket):
+    from zonecast.operators.asof import observed_features
+
+    rows = [(START + dt.timedelta(minutes=15 * b), z, n) for b, z, n in sparse]
+    counts = spark.createDataFrame(rows, "pickup_window timestamp_ntz, zone_id int, trip_count long")
+    as_of = START + dt.timedelta(minutes=15 * as_of_bucket)
+    got = {r.zone_id: (r.n_history, r.lag_1, r.lag_2, r.rolling_mean_4)
+           for r in observed_features(counts, "zone_id", as_of.strftime("%Y-%m-%d %H:%M:%S")).collect()}
+    expected = {}
+    for zone in {z for _, z, _ in sparse}:
+        history = sorted((b, n) for b, z, n in sparse if z == zone and b <= as_of_bucket)
+        if len(history) >= 4:
+            last = [n for _, n in history[-4:]]
+            expected[zone] = (len(history), float(last[-1]), float(last[-2]), sum(last) / 4)
+    assert got == expected
