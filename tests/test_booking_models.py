@@ -97,3 +97,17 @@ def test_request_scoring_by_name(spark, saved, booking_dir, fast):
     got = {r.request_id: (r.zone_name, r.reject_reason, r.predicted_booking_count is None)
            for r in forecast.booking_request_scoring(spark, booking_dir).collect()}
     assert got == {1: ("Mill", None, False), 2: ("mill", "Unknown zone: mill", True), 3: ("Mill", "day_of_week", True)}
+
+
+def test_backtest_equals_forecast_at_a_window(spark, saved, history):
+    import math
+
+    rows = forecast._backtest(history).collect()
+    assert rows
+    windows = sorted({r.as_of for r in rows})
+    as_of = windows[len(windows) // 2]
+    direct = {r.zone_name: r.predicted_demand
+              for r in forecast._score_zones(history, as_of.strftime("%Y-%m-%d %H:%M:%S")).collect()}
+    replayed = {r.zone_name: r.predicted for r in rows if r.as_of == as_of}
+    assert replayed.keys() == direct.keys()
+    assert all(math.isclose(replayed[z], direct[z], rel_tol=1e-12, abs_tol=1e-12) for z in direct)
