@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.sources.exports import parse_repaired_lines, repair_lines, write_repaired_text
@@ -29,7 +30,7 @@ def booking_line_parse(spark: SparkSession, data_dir: str, quarantine_path: str
     line number and reason to ``quarantine_path`` (replaced) or, by default, to a new
     version folder under the shared job folder."""
     repaired = repair_lines(read_table(spark, data_dir, "booking_csv_lines"))
-    rows, quarantine = parse_repaired_lines(repaired)
+    rows, quarantine = parse_repaired_lines(repaired, keep=StorageLevel.DISK_ONLY)
     if quarantine_path:
         quarantine.write.mode("overwrite").parquet(quarantine_path)
     else:

@@ -8,6 +8,7 @@ fit is quarantined with its number instead of failing the job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,12 +72,13 @@ def _good(text, typ):
     return (text == "") | _typed(text, typ).isNotNull()
 
 
-def parse_repaired_lines(repaired: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_repaired_lines(repaired: DataFrame, keep: StorageLevel | None = None) -> tuple[DataFrame, DataFrame]:
     """Split repaired lines into typed booking rows and quarantined lines.
 
     Empty lines and header lines are dropped. A good line has exactly 20 fields that fit
     the declared types. Returns ``(rows, quarantine)``; the quarantine keeps ``line_no``,
-    the repaired ``line`` and a ``reason``."""
+    the repaired ``line`` and a ``reason``. With ``keep``, the parsed lines are stored at
+    that level so that using both outputs parses each line once."""
     body = repaired.where((F.col("line") != "") & (F.col("line") != F.lit(BOOKING_EXPORT_HEADER)))
     fields = F.transform(F.regexp_extract_all(F.col("line"), F.lit(_EACH_FIELD), 1), _unquote)
     # The split fields feed the shape check, every type check and every output column.
@@ -97,6 +99,8 @@ def parse_repaired_lines(repaired: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~fits, F.lit("field does not fit its type"))
     )
     checked = shaped.withColumn("reason", reason)
+    if keep is not None:
+        checked = checked.persist(keep)
     rows = checked.where(F.col("reason").isNull()).select(
         "line_no", *[_typed(text, typ).cast(typ).alias(col) for (_, col, typ), text in zip(BOOKING_FIELDS, texts)]
     )
