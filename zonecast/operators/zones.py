@@ -12,10 +12,13 @@ def ordinal_index(values: DataFrame, col: str, index_col: str) -> DataFrame:
 
     Values are range-partitioned and sorted within each partition; each row's position is
     its partition's starting offset plus its position inside the partition. Only one
-    count per partition reaches the Spark driver. Spark orders strings by their UTF-8
+    count per partition reaches the Spark driver, and the offsets go back as a literal
+    map of that size. Spark orders strings by their UTF-8
     bytes, which is Unicode code-point order."""
-    spark = values.sparkSession
-    ranged = values.select(col).distinct().repartitionByRange(col).sortWithinPartitions(col)
+    # the range partitioner samples its input before shuffling it; keeping the distinct
+    # values (far fewer than the rows) spares that sample a second scan and aggregate
+    distinct = values.select(col).distinct().persist()
+    ranged = distinct.repartitionByRange(col).sortWithinPartitions(col)
     tagged = ranged.select(
         col,
         F.spark_partition_id().alias("_part"),
@@ -25,13 +28,14 @@ def ordinal_index(values: DataFrame, col: str, index_col: str) -> DataFrame:
     sizes = sorted((r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], 0
     for part, n in sizes:
-        offsets.append((part, running))
+        offsets += [F.lit(part), F.lit(running).cast("long")]
         running += n
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
-    # one row per partition: a proven size bound, so broadcasting it is safe
-    indexed = tagged.join(F.broadcast(offset_df), "_part").select(
+    # one entry per partition: a proven size bound, looked up in place (no join)
+    offset_of = F.create_map(*offsets) if offsets else F.create_map().cast("map<int,bigint>")
+    indexed = tagged.select(
         col,
-        (F.col("_offset") + F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)).cast("int").alias(index_col),
+        (F.element_at(offset_of, F.col("_part")) + F.col("_mid")
+         - F.shiftleft(F.col("_part").cast("long"), 33)).cast("int").alias(index_col),
     )
     return indexed
 
