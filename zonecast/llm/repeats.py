@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.workspace import cut_lineage
+from zonecast.llm.stored import stored
 
 PASSAGE_BYTES, ANCHOR_BYTES = 400, 32
 
@@ -117,10 +117,10 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, anchor: int =
                 parts.append([np.full(len(found[0]), at), np.full(len(found[0]), digest), *found])
             yield from _batch(["at", "digest", "first", "starts", "lowest", "run", "loops"], parts)
 
-    runs = cut_lineage(long_texts.mapInArrow(
-        find_runs, "at long, digest long, first long, starts long, lowest long, run long, loops boolean"))
-    kinds = cut_lineage(runs.groupBy("lowest", "run").agg(
-        F.count(F.lit(1)).alias("copies"), F.max("loops").alias("loops"), F.min(F.struct("at", "digest", "first", "starts")).alias("one")))
+    runs = stored(long_texts.mapInArrow(
+        find_runs, "at long, digest long, first long, starts long, lowest long, run long, loops boolean"), "runs")
+    kinds = stored(runs.groupBy("lowest", "run").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("loops").alias("loops"), F.min(F.struct("at", "digest", "first", "starts")).alias("one")), "run-kinds")
     whole = runs.join(kinds.where("copies > 1").select("lowest", "run"), ["lowest", "run"], "left_semi").select("digest", "first", "starts")
 
     # runs that differ but share their lowest hash, or meet it twice: compare string by string, from one copy of each
@@ -138,8 +138,8 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, anchor: int =
                     parts.append([np.full(len(first), digest), first, np.full(len(first), run["settled"]), strings[first]])
             yield from _batch(["digest", "first", "settled", "string"], parts)
 
-    strings = cut_lineage(long_texts.join(asked, ["at", "digest"]).select("digest", "bytes", "runs").mapInArrow(
-        hash_strings, "digest long, first long, settled boolean, string long"))
+    strings = stored(long_texts.join(asked, ["at", "digest"]).select("digest", "bytes", "runs").mapInArrow(
+        hash_strings, "digest long, first long, settled boolean, string long"), "strings")
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     edges = strings.where("not settled").join(twice, "string", "left_semi").select("digest", "first", F.lit(1).cast("long").alias("starts"))
     covered = whole.union(edges).distinct().groupBy(F.col("digest").alias("of")).agg(F.collect_list(F.struct("first", "starts")).alias("starts"))
