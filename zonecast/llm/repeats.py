@@ -70,8 +70,8 @@ def _loops(anchors: np.ndarray, width: int, lowest: np.ndarray, first: np.ndarra
 
 
 def runs_of(text: bytes, passage: int, anchor: int) -> list[np.ndarray]:
-    """First start, number of starts, lowest hash and content hash of each run, and whether it may
-    hold a string twice."""
+    """First start, number of starts, lowest hash and content hash of each run, whether some of its
+    strings occur in it twice, and whether all do, as in a text that repeats one short line."""
     hashes = ByteHashes(text)
     anchors = hashes.windows(anchor)
     lowest = _sliding_minimum(anchors, passage - anchor + 1)
@@ -79,7 +79,12 @@ def runs_of(text: bytes, passage: int, anchor: int) -> list[np.ndarray]:
     last = np.r_[first[1:], len(lowest)]
     key = hashes.of(first, last - 1 + passage) + (last - first).astype(np.uint64)
     loops = _loops(anchors, passage - anchor + 1, lowest[first], first, last - 1)
-    return [first, last - first, lowest[first].view(np.int64), key.view(np.int64), loops]
+    whole = np.zeros(len(first), dtype=bool)
+    for i in np.flatnonzero(loops):
+        starts = np.arange(first[i], last[i])
+        _, count = np.unique(hashes.of(starts, starts + passage), return_counts=True)
+        loops[i], whole[i] = (count > 1).any(), (count > 1).all()
+    return [first, last - first, lowest[first].view(np.int64), key.view(np.int64), loops & ~whole, whole]
 
 
 def _batch(columns: list[str], parts: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -115,18 +120,19 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, anchor: int =
             for at, digest, text in zip(*(batch.column(c).to_pylist() for c in ("at", "digest", "bytes"))):
                 found = runs_of(text, passage, anchor)
                 parts.append([np.full(len(found[0]), at), np.full(len(found[0]), digest), *found])
-            yield from _batch(["at", "digest", "first", "starts", "lowest", "run", "loops"], parts)
+            yield from _batch(["at", "digest", "first", "starts", "lowest", "run", "loops", "inside"], parts)
 
     runs = stored(long_texts.mapInArrow(
-        find_runs, "at long, digest long, first long, starts long, lowest long, run long, loops boolean"), "runs")
+        find_runs, "at long, digest long, first long, starts long, lowest long, run long, loops boolean, inside boolean"), "runs")
     kinds = stored(runs.groupBy("lowest", "run").agg(
-        F.count(F.lit(1)).alias("copies"), F.max("loops").alias("loops"), F.min(F.struct("at", "digest", "first", "starts")).alias("one")), "run-kinds")
-    whole = runs.join(kinds.where("copies > 1").select("lowest", "run"), ["lowest", "run"], "left_semi").select("digest", "first", "starts")
+        ((F.count(F.lit(1)) > 1) | F.max("inside")).alias("settled"), F.max("loops").alias("loops"), F.min(F.struct("at", "digest", "first", "starts")).alias("one")), "run-kinds")
+    whole = runs.join(kinds.where("settled").select("lowest", "run"), ["lowest", "run"], "left_semi").select("digest", "first", "starts")
 
     # runs that differ but share their lowest hash, or meet it twice: compare string by string, from one copy of each
-    mixed = kinds.groupBy("lowest").agg(F.count(F.lit(1)).alias("kinds"), F.max("loops").alias("loops")).where("kinds > 1 or loops")
+    mixed = kinds.groupBy("lowest").agg(F.count(F.lit(1)).alias("kinds"), F.max("loops").alias("loops"), F.min("settled").alias("settled")).where(
+        "not settled and (kinds > 1 or loops)")
     asked = kinds.join(mixed, "lowest", "left_semi").groupBy("one.at", "one.digest").agg(
-        F.collect_list(F.struct("one.first", "one.starts", (F.col("copies") > 1).alias("settled"))).alias("runs"))
+        F.collect_list(F.struct("one.first", "one.starts", "settled")).alias("runs"))
 
     def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
