@@ -44,7 +44,7 @@ def _keyed(df):
 
 
 def test_one_trigger_counts_everything(spark, topic_dir, tmp_path):
-    run = C.count_topic(spark, C.table_topic(topic_dir, "trip_topic"), TRIPS, str(tmp_path / "run"))
+    run = C.count_topic(spark, C.table_topic(spark, topic_dir, "trip_topic"), TRIPS, str(tmp_path / "run"))
     assert _keyed(run.counts()) == {("10:00", 1): 3, ("10:05", 1): 1, ("10:00", None): 1, ("10:20", 1): 2,
                                     ("10:10", 1): 1}
     assert run.dropped_by_watermark == 0
@@ -58,7 +58,7 @@ def test_replay_drops_late_rows_and_reports_them(spark, topic_dir, tmp_path):
                                     ("10:10", 1): 1}
     late = C.late_rows(run).collect()
     assert [(r.offset, r.pickup_ts.strftime("%H:%M")) for r in late] == [(7, "10:02")]
-    assert run.dropped_by_watermark == len(late)
+    assert run.dropped_by_watermark == 1
     changes = {(r.batch_id, r.window_start.strftime("%H:%M"), r.pickup_zone_id, r.trip_count)
                for r in run.changelog().collect()}
     by_batch = sorted({b for b, *_ in changes})
@@ -69,7 +69,7 @@ def test_replay_drops_late_rows_and_reports_them(spark, topic_dir, tmp_path):
 
 def test_restart_neither_recounts_nor_loses(spark, topic_dir, tmp_path):
     workdir = str(tmp_path / "restart")
-    source = C.table_topic(topic_dir, "trip_topic")
+    source = C.table_topic(spark, topic_dir, "trip_topic")
     first = C.count_topic(spark, source, TRIPS, workdir)
     again = C.StreamRun(spark, TRIPS, workdir)
     C.run_once(again, source)
@@ -80,7 +80,7 @@ def test_restart_neither_recounts_nor_loses(spark, topic_dir, tmp_path):
 def test_stream_totals_equal_batch_counts(spark, sf001, tmp_path):
     from zonecast.streaming.events import TRIP_EVENT_SCHEMA, decode
 
-    run = C.count_topic(spark, C.table_topic(sf001, "trip_topic"), TRIPS, str(tmp_path / "full"))
+    run = C.count_topic(spark, C.table_topic(spark, sf001, "trip_topic"), TRIPS, str(tmp_path / "full"))
     events = decode(read_table(spark, sf001, "trip_topic"), TRIP_EVENT_SCHEMA).where(F.col("pickup_ts").isNotNull())
     batch = events.groupBy(F.window("pickup_ts", "5 minutes").start.alias("window_start"), "pickup_zone_id").count()
     got = {(r.window_start, r.pickup_zone_id): r.trip_count for r in run.counts().collect()}
@@ -101,3 +101,25 @@ def test_long_running_query_counts_new_files_until_stopped(spark, topic_dir, tmp
         query.stop()
     assert _keyed(run.counts()) == {("10:00", 1): 3, ("10:05", 1): 1, ("10:00", None): 1, ("10:20", 1): 2,
                                     ("10:10", 1): 1}
+
+
+def test_every_late_record_is_reported(spark, tmp_path):
+    """Three late records of one window and zone are three rows, though Spark drops one group."""
+    messages = [(0, message(1)), (1, message(40)), (2, message(2)), (2, message(2)), (2, message(3))]
+    rows = [{"partition": 0, "offset": i, "timestamp": T0 + dt.timedelta(hours=hour, seconds=i), "value": m}
+            for i, (hour, m) in enumerate(messages)]
+    write_table(str(tmp_path), "trip_topic", rows, TOPIC_TYPES)
+    run = C.replay(spark, read_table(spark, str(tmp_path), "trip_topic"), TRIPS, str(tmp_path / "run"), slices=3)
+    late = C.late_rows(run).collect()
+    assert sorted(r.offset for r in late) == [2, 3, 4] and {r.run for r in late} == {2}
+    assert {r.watermark.strftime("%H:%M") for r in late} == {"10:30"}
+
+
+def test_topic_in_part_files_and_empty_topic(spark, topic_dir, tmp_path):
+    from zonecast.plans import streams
+
+    read_table(spark, topic_dir, "trip_topic").repartition(3).write.parquet(str(tmp_path / "parts/trip_topic.parquet"))
+    assert _keyed(streams.trip_stream_counts(spark, str(tmp_path / "parts"))) == _keyed(streams.trip_stream_counts(spark, topic_dir))
+    write_table(str(tmp_path / "none"), "trip_topic", [], TOPIC_TYPES)
+    for job in (streams.trip_stream_counts, streams.trip_stream_changelog, streams.trip_stream_late_rows):
+        assert job(spark, str(tmp_path / "none")).count() == 0

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 # White space as Python's str.strip() sees it: Unicode White_Space plus the four
 # ASCII information separators \x1c-\x1f.
 _SPACE = r"[\s\x{1C}-\x{1F}]"
-_OUTER_SPACE = rf"(?U)^{_SPACE}+|{_SPACE}+$"
+_OUTER_SPACE = rf"(?U)^{_SPACE}+|{_SPACE}+\z"
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-CLOCK_TEXT = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+CLOCK_TEXT = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9]))?\z"
 
 
 def strip_outer_space(text: Column) -> Column:
@@ -27,7 +27,7 @@ def strip_outer_space(text: Column) -> Column:
 
 def strip_outer_quotes(text: Column) -> Column:
     """Remove every leading and trailing double quote; inner quotes stay."""
-    return F.regexp_replace(text, r'^"+|"+$', "")
+    return F.regexp_replace(text, r'^"+|"+\z', "")
 
 
 def repair_export_line(line: Column) -> Column:

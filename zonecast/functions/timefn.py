@@ -49,15 +49,14 @@ def is_weekend(dow: Column) -> Column:
 
 def minute_label(ts: Column) -> Column:
     """Window label to the minute, e.g. ``2024-01-14 23:45``."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm")
+    return F.substring(ts.cast("string"), 1, 16)
 
 
 def wire_text(ts: Column) -> Column:
     """Timestamp as event text: ``yyyy-MM-dd HH:mm:ss``, plus ``.ffffff`` only when the
     fraction is non-zero. Null stays null."""
-    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(frac == F.lit("000000"), whole).otherwise(F.concat(whole, F.lit("."), frac))
+    text = ts.cast("string")
+    return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def utc_event_time(text: Column) -> Column:

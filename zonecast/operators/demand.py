@@ -68,10 +68,7 @@ def demand_counts(events: DataFrame, zone_col: str, minutes: int) -> DataFrame:
 
 def window_bounds(counts: DataFrame) -> tuple[str, str] | None:
     """First and last non-empty bucket as text (two scalars from one aggregate)."""
-    fmt = "yyyy-MM-dd HH:mm:ss"
-    row = counts.agg(
-        F.date_format(F.min(WINDOW), fmt).alias("lo"), F.date_format(F.max(WINDOW), fmt).alias("hi")
-    ).first()
+    row = counts.agg(F.min(WINDOW).cast("string").alias("lo"), F.max(WINDOW).cast("string").alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     return row["lo"], row["hi"]

@@ -27,7 +27,7 @@ def _first_failure(checks: list[tuple[str, object]]):
 def _typed_fields(zone_parser: dict) -> dict:
     parsers = dict(zone_parser)
     parsers.update({c: strict_int(F.col(c)) for c in INT_FIELDS})
-    parsers.update({c: strict_number(F.col(c)) for c in NUMBER_FIELDS})
+    parsers.update({c: strict_number(F.col(c), allow_outer_space=True) for c in NUMBER_FIELDS})
     return parsers
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.workspace import cut_lineage
+
 
 def ordinal_index(values: DataFrame, col: str, index_col: str) -> DataFrame:
     """Number the distinct values of ``col`` 0..n-1 in ascending order, without pulling
@@ -17,14 +19,14 @@ def ordinal_index(values: DataFrame, col: str, index_col: str) -> DataFrame:
     bytes, which is Unicode code-point order."""
     # the range partitioner samples its input before shuffling it; keeping the distinct
     # values (far fewer than the rows) spares that sample a second scan and aggregate
-    distinct = values.select(col).distinct().persist()
+    distinct = cut_lineage(values.select(col).distinct())
     ranged = distinct.repartitionByRange(col).sortWithinPartitions(col)
     tagged = ranged.select(
         col,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    tagged = tagged.persist()
+    tagged = cut_lineage(tagged)
     sizes = sorted((r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], 0
     for part, n in sizes:

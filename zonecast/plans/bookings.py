@@ -7,11 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.functions.text import date_and_clock
 from zonecast.operators import demand as D
 from zonecast.operators import features as FT
 from zonecast.operators.asof import aligned_features, calendar_of, observed_features
 from zonecast.plans.demand import as_of_text, booking_history
 from zonecast.sources.tables import read_bookings
+from zonecast.workspace import fingerprint, job_path
 
 
 def booking_pickup_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +35,11 @@ def booking_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_zone_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone name -> dense id in code-point order, over all bookings."""
-    return booking_history(spark, data_dir).dictionary
+    """Zone name -> dense id in code-point order, over all bookings. It is saved beside the booking
+    models, in place of an earlier one for the same input."""
+    path = job_path(spark, "models", f"zone-dictionary-{fingerprint(data_dir)}")
+    booking_history(spark, data_dir).dictionary.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def booking_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +97,19 @@ def booking_naive_zone_ranking(spark: SparkSession, data_dir: str, as_of=None, k
     order = [F.col("predicted_demand").desc(), F.col("zone_name").asc()]
     top = feats.select("zone_name", F.col("rolling_mean_4").alias("predicted_demand")).orderBy(*order).limit(k)
     return D.number_rows(top, order, "rank").select("rank", "zone_name", "predicted_demand")
+
+
+def booking_unserved_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and hour of day: booking requests by outcome, the share that wasn't
+    completed and the booking value lost with it."""
+    status, value = F.col("booking_status"), F.col("booking_value")
+    pickup = date_and_clock(F.col("booking_date"), F.col("booking_time"))
+    lost = F.when((status == "Success") | value.isNull() | F.isnan(value), 0.0).otherwise(value)
+    outcome = lambda name, text: F.count_if(status == text).alias(name)
+    return (read_bookings(spark, data_dir).withColumn("pickup", pickup).where("pickup is not null and pickup_location is not null")
+            .groupBy(F.col("pickup_location").alias("zone_name"), F.hour("pickup").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("requests"), outcome("completed", "Success"),
+                 outcome("canceled_by_driver", "Canceled by Driver"), outcome("canceled_by_customer", "Canceled by Customer"),
+                 outcome("incomplete", "Incomplete"), F.sum(lost).alias("unserved_value"))
+            .select("zone_name", "hour", "requests", "completed", "canceled_by_driver", "canceled_by_customer", "incomplete",
+                    ((F.col("requests") - F.col("completed")) / F.col("requests")).alias("unserved_share"), "unserved_value"))

@@ -1,8 +1,9 @@
 """Shared demand history for both profiles: counts, panel, features and split.
 
-A :class:`DemandHistory` is built once per job and keeps the sparse counts persisted,
-because the panel reads them three times (bounds, zones, cells) and as-of features,
-windows and rankings read them again.
+A :class:`DemandHistory` is built once per job and writes the sparse counts to the shared
+checkpoint folder, because the panel reads them three times (bounds, zones, cells) and as-of
+features, windows and rankings read them again. Nothing is cached in the session, so a later
+job on the same path sees the data that is there then.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.operators import demand as D
@@ -18,6 +18,7 @@ from zonecast.operators import features as FT
 from zonecast.operators.zones import zone_dictionary
 from zonecast.profiles import BOOKINGS, TRIPS, DemandProfile
 from zonecast.sources.tables import read_bookings, read_trips
+from zonecast.workspace import cut_lineage
 
 
 @dataclass
@@ -46,7 +47,7 @@ class DemandHistory:
     @cached_property
     def dictionary(self) -> DataFrame:
         """Booking zone dictionary, fitted on every booking row."""
-        return zone_dictionary(read_bookings(self.spark, self.data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+        return zone_dictionary(read_bookings(self.spark, self.data_dir))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -59,9 +60,8 @@ class DemandHistory:
 
     @cached_property
     def counts(self) -> DataFrame:
-        """Non-empty (pickup_window, zone) cells with their counts, persisted."""
-        counts = D.demand_counts(self.events, self.zone_col, self.profile.bucket_minutes)
-        return counts.persist(StorageLevel.MEMORY_AND_DISK)
+        """Non-empty (pickup_window, zone) cells with their counts."""
+        return cut_lineage(D.demand_counts(self.events, self.zone_col, self.profile.bucket_minutes))
 
     @cached_property
     def bounds(self) -> tuple[str, str] | None:
@@ -88,8 +88,7 @@ class DemandHistory:
     @cached_property
     def features(self) -> DataFrame:
         with_weekend = "is_weekend" in self.profile.features
-        feats = FT.feature_table(self.panel.drop("zone_name"), "zone_id", with_weekend)
-        return feats.persist(StorageLevel.MEMORY_AND_DISK)
+        return cut_lineage(FT.feature_table(self.panel.drop("zone_name"), "zone_id", with_weekend))
 
     @cached_property
     def cutoff(self) -> FT.Cutoff:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.sources.exports import parse_repaired_lines, repair_lines, write_repaired_text
@@ -12,15 +11,10 @@ from zonecast.workspace import fingerprint, job_path, new_version
 
 def booking_csv_repair(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Repair every exported line and write the cleaned text in line order. The text
-    replaces any earlier output at ``output_path``; without one it goes to a new version
-    folder under the shared job folder (the latest version is the current output).
-    Returns the repaired ``(line_no, line)`` rows."""
+    replaces any earlier output at ``output_path``, by default this input's own folder
+    under the shared job folder. Returns the repaired ``(line_no, line)`` rows."""
     repaired = repair_lines(read_table(spark, data_dir, "booking_csv_lines"))
-    if output_path:
-        write_repaired_text(repaired, output_path, replace=True)
-    else:
-        write_repaired_text(repaired, new_version(job_path(spark, "repaired_exports", fingerprint(data_dir))),
-                            replace=False)
+    write_repaired_text(repaired, output_path or job_path(spark, "repaired_exports", fingerprint(data_dir)))
     return repaired
 
 
@@ -30,7 +24,7 @@ def booking_line_parse(spark: SparkSession, data_dir: str, quarantine_path: str
     line number and reason to ``quarantine_path`` (replaced) or, by default, to a new
     version folder under the shared job folder."""
     repaired = repair_lines(read_table(spark, data_dir, "booking_csv_lines"))
-    rows, quarantine = parse_repaired_lines(repaired, keep=StorageLevel.DISK_ONLY)
+    rows, quarantine = parse_repaired_lines(repaired, keep=True)
     if quarantine_path:
         quarantine.write.mode("overwrite").parquet(quarantine_path)
     else:

@@ -37,7 +37,7 @@ body AS (SELECT * FROM repaired WHERE line <> '' AND line <> '{BOOKING_EXPORT_HE
 parts AS (
   SELECT line_no,
          regexp_full_match(line, '(?:{_FIELD})(?:,(?:{_FIELD}))*') AS rfc,
-         list_transform(regexp_extract_all(line, '(?:^|,)({_FIELD})', 1),
+         list_transform(regexp_extract_all(',' || line, ',({_FIELD})', 1),
                         lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
   FROM body
 ),

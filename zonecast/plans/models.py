@@ -46,42 +46,33 @@ def model_path(spark: SparkSession, history: DemandHistory, features: tuple[str,
     location = os.path.abspath(table) if "://" not in table else table
     key = fingerprint(
         location, path_signature(spark, table),
-        history.start, history.end, features, p.trees, p.depth, p.learning_rate, p.split_quantile,
+        FEATURE_CODE, history.start, history.end, features, p.trees, p.depth, p.learning_rate, p.split_quantile,
     )
     return job_path(spark, "models", f"{p.name}-{key}")
 
 
-# Boosting runs several small jobs per tree, so each training task should hold enough
-# rows to outweigh its scheduling cost; more tasks than cores only adds overhead.
-ROWS_PER_TRAINING_TASK = 25_000
-
-
-def training_tasks(spark: SparkSession, rows: int) -> int:
-    """Partitions for the training rows: about ``ROWS_PER_TRAINING_TASK`` rows each,
-    at most the cluster's default parallelism, at least one."""
-    wanted = max(1, -(-rows // ROWS_PER_TRAINING_TASK))
-    return max(1, min(wanted, spark.sparkContext.defaultParallelism))
+#: Part of a saved model's key. Raise it when features are computed in another way.
+FEATURE_CODE = 2
 
 
 def train(history: DemandHistory, features: tuple[str, ...] | None = None, save: bool = True) -> SavedModel:
     """Fit the profile's model on the training side of the time split, score the test
-    side, and (by default) save model, dictionary and report. The feature table is
-    checkpointed to the shared folder first, so the many training passes read a short
+    side, and (by default) save model, dictionary and report. The feature table
+    lies in the shared checkpoint folder, so the many training passes read a short
     lineage and survive executor loss."""
     spark = history.spark
     profile = history.profile
     features = tuple(features or profile.features)
     feats = history.features
     cutoff = history.cutoff
-    stable = cut_lineage(feats.select("pickup_window", *features, "target"))
+    stable = feats.select("pickup_window", *features, "target")
     sizes = FT.split_summary(stable, cutoff).first()
     if not sizes["train_rows"]:
         raise ValueError(
             f"no {profile.name} training rows in {history.data_dir}: a zone needs at least six "
             "consecutive buckets of history before it yields a feature row"
         )
-    tasks = training_tasks(spark, sizes["train_rows"])
-    train_rows = stable.where(FT.is_train(cutoff)).coalesce(tasks)
+    train_rows = stable.where(FT.is_train(cutoff))
     test_rows = stable.where(~FT.is_train(cutoff))
     model = M.fit(M.with_features_cast(train_rows, features), features, profile.trees, profile.depth,
                   profile.learning_rate)

@@ -17,8 +17,9 @@ def _int(c: str) -> str:
 
 
 def _num(c: str) -> str:
-    return (f"CASE WHEN regexp_full_match({c}, '{_NUMBER}') AND isfinite(try_cast({c} AS DOUBLE)) "
-            f"THEN try_cast({c} AS DOUBLE) END")
+    t = _trim(c)
+    return (f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') AND isfinite(try_cast({t} AS DOUBLE)) "
+            f"THEN try_cast({t} AS DOUBLE) END")
 
 
 _TYPED = f"""{_int('hour')} AS hour, {_int('day_of_week')} AS day_of_week,

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.profiles import BOOKINGS, TRIPS, DemandProfile
 from zonecast.sources.tables import read_bookings, read_table, read_trips
@@ -23,21 +22,25 @@ log = logging.getLogger(__name__)
 
 
 def _publish(spark: SparkSession, events: DataFrame, profile: DemandProfile, data_dir: str, sink) -> DataFrame:
-    """Sort the events into send order once, publish them from that sorted frame and
-    return it. The sorted events are kept on disk between the two uses, which costs less
-    than a second range sort (a sampling pass plus a full shuffle)."""
-    if sink is None:
-        folder = new_version(job_path(spark, "topics", profile.topic, fingerprint(data_dir)))
-        sink = E.TopicSink(topic=profile.topic, folder=folder)
-    ordered = E.in_send_order(events).persist(StorageLevel.DISK_ONLY)
-    published = E.publish(ordered, sink, in_order=True)
+    """Publish the events in send order, store how many there were (see
+    :func:`published_counts`) and return them, in no particular order."""
+    base = job_path(spark, "topics", profile.topic, fingerprint(data_dir))
+    sink = sink or E.TopicSink(topic=profile.topic, folder=new_version(base))
+    published = E.publish(events, sink)
     log.info("published %d %s events to %s", published, profile.name, sink.folder or sink.topic)
-    return ordered
+    report = spark.createDataFrame([(sink.folder or sink.topic, published)], "destination string, events long")
+    report.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(f"{base}-published")
+    return E.with_value(events.drop("_order", "_seq"))
+
+
+def published_counts(spark: SparkSession, data_dir: str, profile: DemandProfile) -> DataFrame:
+    """``destination``, number of ``events`` and ``published_at`` of every publishing run."""
+    return spark.read.parquet(f"{job_path(spark, 'topics', profile.topic, fingerprint(data_dir))}-published")
 
 
 def trip_event_publish(spark: SparkSession, data_dir: str, sink: E.TopicSink | None = None) -> DataFrame:
     """Publish every trip row as a JSON trip event in pickup-time order (to the topic,
-    or offline to a folder of JSON lines) and return the events in send order."""
+    or offline to a folder of JSON lines) and return the events."""
     return _publish(spark, E.trip_events(read_trips(spark, data_dir)), TRIPS, data_dir, sink)
 
 
@@ -62,7 +65,7 @@ def booking_event_decode(spark: SparkSession, data_dir: str, observe=E.DECODE_ME
 
 
 def _count(spark: SparkSession, data_dir: str, profile: DemandProfile, source=None) -> DataFrame:
-    source = source or C.table_topic(data_dir, profile.topic_table)
+    source = source or C.table_topic(spark, data_dir, profile.topic_table)
     run = C.count_topic(spark, source, profile, fresh_path(spark, "streams", profile.name))
     log.info("%s stream: %d rows dropped by the watermark, %d records unreadable",
              profile.name, run.dropped_by_watermark, run.unreadable)

@@ -4,15 +4,17 @@ and the naive ranking. Every function takes ``(spark, data_dir)``; ``data_dir``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonecast.functions.timefn import floor_to_bucket, ntz_literal
 from zonecast.operators import demand as D
 from zonecast.operators import features as FT
 from zonecast.operators.asof import aligned_features, calendar_of, observed_features
 from zonecast.operators.zones import with_zone_names
 from zonecast.plans.demand import as_of_text, trip_history
-from zonecast.sources.tables import read_zone_lookup
+from zonecast.profiles import TRIPS
+from zonecast.sources.tables import read_trips, read_zone_lookup
 
 
 def zone_lookup_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +113,17 @@ def trip_naive_zone_ranking(spark: SparkSession, data_dir: str, as_of=None, k: i
     )
 
 
+def trip_fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 15-minute window and zone: taxis that arrived and left, and the balance of both since
+    the start of the range. Pickups and drop-offs are judged by their own times."""
+    trips = read_trips(spark, data_dir)
+    def moves(time: str, zone: str, arrived: int) -> DataFrame:
+        inside = (F.col(time) >= ntz_literal(TRIPS.start)) & (F.col(time) < ntz_literal(TRIPS.end))
+        return trips.where(inside).select(floor_to_bucket(F.col(time), TRIPS.bucket_minutes).alias("window_start"),
+                                          F.col(zone).cast("int").alias("zone_id"), F.lit(arrived).alias("arrived"))
+
+    both = moves("tpep_dropoff_datetime", "DOLocationID", 1).union(moves("tpep_pickup_datetime", "PULocationID", 0))
+    cells = both.groupBy("window_start", "zone_id").agg(
+        F.count_if(F.col("arrived") == 1).alias("arrivals"), F.count_if(F.col("arrived") == 0).alias("departures"))
+    so_far = Window.partitionBy("zone_id").orderBy("window_start")
+    return cells.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))

@@ -8,18 +8,19 @@ fit is quarantined with its number instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.functions.text import repair_export_line, strict_boolean, strict_number
 from zonecast.sources.tables import BOOKING_EXPORT_HEADER, BOOKING_FIELDS
+from zonecast.workspace import cut_lineage
 
 # One RFC 4180 field: quoted (doubled quotes inside) or plain (no quote, no comma).
-_FIELD = r'"(?:[^"]|"")*"|[^",]*'
-_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-_EACH_FIELD = rf"(?:^|,)({_FIELD})"
+# Possessive repeats keep the match iterative, so a field may have any length.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_EACH_FIELD = rf",({_FIELD})"
 
 
 def repair_lines(lines: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unquote(field):
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
@@ -72,15 +73,15 @@ def _good(text, typ):
     return (text == "") | _typed(text, typ).isNotNull()
 
 
-def parse_repaired_lines(repaired: DataFrame, keep: StorageLevel | None = None) -> tuple[DataFrame, DataFrame]:
+def parse_repaired_lines(repaired: DataFrame, keep: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split repaired lines into typed booking rows and quarantined lines.
 
     Empty lines and header lines are dropped. A good line has exactly 20 fields that fit
     the declared types. Returns ``(rows, quarantine)``; the quarantine keeps ``line_no``,
-    the repaired ``line`` and a ``reason``. With ``keep``, the parsed lines are stored at
-    that level so that using both outputs parses each line once."""
+    the repaired ``line`` and a ``reason``. With ``keep``, the parsed lines are written to
+    the shared checkpoint folder so that using both outputs parses each line once."""
     body = repaired.where((F.col("line") != "") & (F.col("line") != F.lit(BOOKING_EXPORT_HEADER)))
-    fields = F.transform(F.regexp_extract_all(F.col("line"), F.lit(_EACH_FIELD), 1), _unquote)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_EACH_FIELD), 1), _unquote)
     # The split fields feed the shape check, every type check and every output column.
     # Emitting them from a generator makes Spark compute them once per line: filters on
     # the result cannot be rewritten to recompute a generator's output.
@@ -99,8 +100,8 @@ def parse_repaired_lines(repaired: DataFrame, keep: StorageLevel | None = None)
         .when(~fits, F.lit("field does not fit its type"))
     )
     checked = shaped.withColumn("reason", reason)
-    if keep is not None:
-        checked = checked.persist(keep)
+    if keep:
+        checked = cut_lineage(checked)
     rows = checked.where(F.col("reason").isNull()).select(
         "line_no", *[_typed(text, typ).cast(typ).alias(col) for (_, col, typ), text in zip(BOOKING_FIELDS, texts)]
     )

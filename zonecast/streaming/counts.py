@@ -15,16 +15,16 @@ checkpoint in between, which is how late arrivals become visible and are dropped
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.profiles import DemandProfile, TRIPS
 from zonecast.sources.tables import TOPIC_SCHEMA
 from zonecast.streaming.events import BOOKING_EVENT_SCHEMA, TRIP_EVENT_SCHEMA, decode
+from zonecast.workspace import is_folder
 
 
 def event_schema(profile: DemandProfile):
@@ -58,8 +58,11 @@ class TopicSource:
         return reader.parquet(self.folder)
 
 
-def table_topic(data_dir: str, table: str) -> TopicSource:
-    """The offline copy ``<data_dir>/<table>.parquet`` of a topic, read as a stream."""
+def table_topic(spark: SparkSession, data_dir: str, table: str) -> TopicSource:
+    """The offline copy ``<data_dir>/<table>.parquet`` of a topic, one file or a folder of part
+    files, read as a stream."""
+    if is_folder(spark, f"{data_dir}/{table}.parquet"):
+        return TopicSource(folder=f"{data_dir}/{table}.parquet")
     return TopicSource(folder=data_dir, file_glob=f"{table}.parquet")
 
 
@@ -105,6 +108,10 @@ class StreamRun:
     def changelog(self) -> DataFrame:
         """Every emitted change: ``batch_id``, window, zone and the running count."""
         p = self.profile
+        if not is_folder(self.spark, self.changelog_path):
+            zone = event_schema(p)[p.stream_zone_col].dataType.simpleString()
+            return self.spark.createDataFrame([], f"batch_id long, window_start timestamp, window_end timestamp, "
+                                                  f"{p.stream_zone_col} {zone}, {p.stream_count_col} long")
         return self.spark.read.parquet(self.changelog_path).select(
             F.col("batch_id").cast("long"), "window_start", "window_end", p.stream_zone_col, p.stream_count_col
         )
@@ -119,7 +126,9 @@ class StreamRun:
 
     @property
     def dropped_by_watermark(self) -> int:
-        """Rows the stateful operator dropped as late, from the query progress."""
+        """Groups that the stateful operator dropped as late, from the query progress. Spark counts
+        them after each task has pre-aggregated its records, so several late records of one
+        window and zone can count as one; :func:`late_rows` lists every record."""
         return sum(
             op.get("numRowsDroppedByWatermark", 0)
             for pr in self.progress for op in pr.get("stateOperators", [])
@@ -210,14 +219,10 @@ def replay(spark: SparkSession, topic: DataFrame, profile: DemandProfile, workdi
     if bounds["lo"] is None:
         return run
     lo, hi = bounds["lo"], bounds["hi"]
-    step = max(1, math.ceil((hi - lo + 1) / slices))
+    place = F.floor(F.lit(slices) * (F.unix_micros("timestamp") - lo) / (hi - lo + 1))
     source = TopicSource(folder=stage)
     for i in range(slices):
-        a, b = lo + i * step, lo + (i + 1) * step
-        part = topic.where(
-            (F.col("timestamp") >= F.timestamp_micros(F.lit(a))) & (F.col("timestamp") < F.timestamp_micros(F.lit(b)))
-        )
-        part.write.parquet(f"{stage}/slice={i:05d}")
+        topic.where(place == i).write.parquet(f"{stage}/slice={i:05d}")
         for pr in run_once(run, source):
             if pr.get("numInputRows", 0) > 0:
                 run.slices[pr["batchId"]] = i
@@ -225,31 +230,20 @@ def replay(spark: SparkSession, topic: DataFrame, profile: DemandProfile, workdi
 
 
 def late_rows(run: StreamRun) -> DataFrame:
-    """Records the watermark dropped during a :func:`replay`: those whose window had
-    already closed when their slice arrived.
-
-    Spark filters late input with the watermark of the previous batch (the one in force
-    when that batch started), so a record of batch b is late when its window end is at
-    or before the watermark reported for batch b - 1. The number of rows returned equals
-    the engine's own ``numRowsDroppedByWatermark`` total."""
+    """The records that came too late during a :func:`replay`, with the ``run`` (slice) that
+    brought them and its watermark: the latest pickup time of all earlier slices, to the
+    millisecond, minus the profile's delay. A record is late if its window ended at or before
+    the watermark; each late record is a row of its own."""
     spark, p = run.spark, run.profile
-    marks = dict(run.watermarks())
-    rows = []
-    for batch_id, slice_no in sorted(run.slices.items()):
-        prev = marks.get(batch_id - 1)
-        if prev is not None:
-            rows.append((slice_no, batch_id, prev))
-    # one row per replayed batch: a small, bounded table
-    limits = spark.createDataFrame(rows or [(-1, -1, "1970-01-01T00:00:00.000Z")],
-                                   "slice int, batch_id long, watermark string")
-    limits = limits.select("slice", "batch_id", F.col("watermark").try_cast("timestamp").alias("watermark"))
     staged_schema = T.StructType(TOPIC_SCHEMA.fields + [T.StructField("slice", T.IntegerType())])
-    staged = spark.read.schema(staged_schema).parquet(f"{run.workdir}/stage")
-    events = decode(staged, event_schema(p), keep=("slice",))
-    windowed = events.where(F.col("pickup_ts").isNotNull()).select(
-        "slice", "partition", "offset", "pickup_ts", p.stream_zone_col,
-        F.window("pickup_ts", p.stream_window).end.alias("window_end"),
-    )
-    return windowed.join(F.broadcast(limits), "slice").where(F.col("window_end") <= F.col("watermark")).select(
-        "batch_id", "partition", "offset", "pickup_ts", p.stream_zone_col, "window_end", "watermark"
-    )
+    staged = (spark.read.schema(staged_schema).parquet(f"{run.workdir}/stage") if is_folder(spark, f"{run.workdir}/stage")
+              else spark.createDataFrame([], staged_schema))
+    events = decode(staged, event_schema(p), keep=("slice",)).where(F.col("pickup_ts").isNotNull())
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per slice
+    marks = events.groupBy("slice").agg(F.max("pickup_ts").alias("latest")).select(
+        "slice", (F.date_trunc("millisecond", F.max("latest").over(earlier)) - F.expr(f"interval {p.watermark}")).alias("watermark"))
+    window = F.window("pickup_ts", p.stream_window)
+    return (events.withColumns({"window_start": window.start, "window_end": window.end}).join(F.broadcast(marks), "slice")
+            .where(F.col("window_end") <= F.col("watermark"))
+            .select("partition", "offset", F.col("slice").alias("run"), "pickup_ts", p.stream_zone_col, "window_start", "watermark"))

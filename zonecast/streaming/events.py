@@ -98,7 +98,7 @@ def booking_events(bookings: DataFrame) -> DataFrame:
     return bookings.select(
         pickup.alias("_order"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.date_format(pickup, "yyyy-MM-dd HH:mm:ss").alias("pickup_datetime"),
+        wire_text(pickup).alias("pickup_datetime"),
         F.col("pickup_location").alias("pickup_zone"),
         F.col("drop_location").alias("drop_zone"),
         "booking_status",
@@ -116,13 +116,6 @@ def _send_order() -> list[Column]:
     return [F.col("_order").asc_nulls_last(), F.col("_seq").asc()]
 
 
-def in_send_order(events: DataFrame) -> DataFrame:
-    """Events with their message by ascending pickup time, missing times last. The
-    range-partitioned sort moves the narrow event fields; the JSON text is built after
-    it, so the sort's sampling pass does not serialise every row."""
-    return with_value(events.orderBy(*_send_order()).drop("_order", "_seq"))
-
-
 @dataclass(frozen=True)
 class TopicSink:
     """Where published events go: a broker topic, or a folder of JSON lines offline."""
@@ -133,19 +126,15 @@ class TopicSink:
     replace: bool = False  # offline only: replace earlier output in ``folder``
 
 
-def publish(events: DataFrame, sink: TopicSink, in_order: bool = False) -> int:
+def publish(events: DataFrame, sink: TopicSink) -> int:
     """Write each event's ``value`` as one message and return how many were written.
 
-    Unless ``in_order`` says the events already come from :func:`in_send_order`, they
-    are range-partitioned by pickup time (ties spread by input position) and sorted
+    The events are range-partitioned by pickup time (ties spread by input position) and sorted
     within each partition, so every writer task sends its time slice in order and part
     files follow each other in time. A parallel writer has no single global send order;
     the stream's watermark tolerates the overlap between concurrently written slices. The
     count is observed during the write itself (no second pass)."""
-    if in_order:
-        ordered = events
-    else:
-        ordered = with_value(events.repartitionByRange(*_send_order()).sortWithinPartitions(*_send_order()))
+    ordered = with_value(events.repartitionByRange(*_send_order()).sortWithinPartitions(*_send_order()))
     seen = Observation("published")
     observed = ordered.observe(seen, F.count(F.lit(1)).alias("events"))
     if sink.bootstrap_servers:
@@ -174,23 +163,31 @@ def decode(
     With ``observe`` (an ``Observation`` or a metric name), the job also counts the
     records read and those whose JSON could not be read, while it runs: no extra pass.
     Named metrics reach query listeners and a stream's progress (``observedMetrics``)."""
-    parsed = F.from_json(F.col("value").cast("string"), schema)
+    # the JSON reader ignores what follows the object and takes a quoted NaN for a number
+    parsed = F.from_json(_object_text(), schema)
     if observe is not None:
         records = records.observe(
             observe,
             F.count(F.lit(1)).alias("records"),
             F.count(F.when(unreadable(records), 1)).alias("unreadable"),
         )
-    return records.select(
-        "partition", "offset", *keep, parsed.alias("_e")
-    ).select(
-        "partition", "offset", *keep, "_e.*", utc_event_time(F.col("_e.pickup_datetime")).alias("pickup_ts")
-    )
+    quoted = [F.col("value").cast("string").rlike(rf'"{f.name}"\s*:\s*"').alias(f"_quoted_{f.name}")
+              for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    fields = [F.when(~(F.col(f"_quoted_{f.name}")), F.col(f"_e.{f.name}")).alias(f.name) if isinstance(f.dataType, T.DoubleType)
+              else F.col(f"_e.{f.name}") for f in schema.fields]
+    return records.select("partition", "offset", *keep, parsed.alias("_e"), *quoted).select(
+        "partition", "offset", *keep, *fields, utc_event_time(F.col("_e.pickup_datetime")).alias("pickup_ts"))
+
+
+def _object_text() -> Column:
+    """The message if it ends with its object, else null."""
+    text = F.col("value").cast("string")
+    return F.when(text.rlike(r"\}\s*\z"), text)
 
 
 def unreadable(records: DataFrame) -> Column:
     """True where the message is not a JSON object at all (malformed or truncated)."""
-    return F.from_json(F.col("value").cast("string"), "map<string,string>").isNull()
+    return F.from_json(_object_text(), "map<string,string>").isNull()
 
 
 def count_unreadable(records: DataFrame) -> int:

@@ -105,6 +105,13 @@ def path_signature(spark: SparkSession, path: str) -> str:
     return f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it lies."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that retries and the
     many passes of model training do not replay a long window/join lineage."""
