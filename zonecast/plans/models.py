@@ -55,11 +55,13 @@ def model_path(spark: SparkSession, history: DemandHistory, features: tuple[str,
 FEATURE_CODE = 2
 
 
-def train(history: DemandHistory, features: tuple[str, ...] | None = None, save: bool = True) -> SavedModel:
+def train(history: DemandHistory, features: tuple[str, ...] | None = None, save: bool = True,
+          partitions: int | None = None) -> SavedModel:
     """Fit the profile's model on the training side of the time split, score the test
     side, and (by default) save model, dictionary and report. The feature table
     lies in the shared checkpoint folder, so the many training passes read a short
-    lineage and survive executor loss."""
+    lineage and survive executor loss. They run in ``partitions`` tasks, by default as many as
+    the session's shuffles."""
     spark = history.spark
     profile = history.profile
     features = tuple(features or profile.features)
@@ -72,7 +74,9 @@ def train(history: DemandHistory, features: tuple[str, ...] | None = None, save:
             f"no {profile.name} training rows in {history.data_dir}: a zone needs at least six "
             "consecutive buckets of history before it yields a feature row"
         )
-    train_rows = stable.where(FT.is_train(cutoff))
+    # every tree is a few passes over these rows: spread them over the cluster, also when they are few
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    train_rows = stable.where(FT.is_train(cutoff)).repartition(partitions, "pickup_window", *features)
     test_rows = stable.where(~FT.is_train(cutoff))
     model = M.fit(M.with_features_cast(train_rows, features), features, profile.trees, profile.depth,
                   profile.learning_rate)
