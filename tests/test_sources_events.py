@@ -1,6 +1,14 @@
 """Export repair and parsing, request validation, event publishing, topic decoding and
 stream counts against their DuckDB statements."""
 
+import glob
+import json
+
+from pyspark.sql import functions as F
+
+from zonecast.profiles import BOOKINGS
+from zonecast.streaming.events import TopicSink
+
 import json
 import math
 
@@ -43,11 +51,21 @@ def test_published_values_parse_back(spark, sf001):
                 assert value == mine
 
 
-def test_published_events_are_in_time_order(spark, sf001):
-    times = [r[0] for r in streams.booking_event_publish(spark, sf001).select("pickup_datetime").collect()]
+def lines_in_part_order(folder: str) -> list[str]:
+    """The written lines, part file by part file."""
+    parts = sorted(glob.glob(f"{folder}/part-*"))
+    return [line for part in parts for line in open(part, encoding="utf-8", newline="\n").read().split("\n")[:-1]]
+
+
+def test_published_events_are_in_time_order(spark, sf001, tmp_path):
+    sink = TopicSink(topic="bookings", folder=str(tmp_path / "topic"))
+    events = streams.booking_event_publish(spark, sf001, sink)
+    times = [json.loads(line)["pickup_datetime"] for line in lines_in_part_order(sink.folder)]
     present = [t for t in times if t is not None]
     assert present == sorted(present)
     assert all(t is None for t in times[len(present):])
+    report = streams.published_counts(spark, sf001, BOOKINGS).where(F.col("destination") == sink.folder).collect()
+    assert [r.events for r in report] == [len(times)] == [events.count()]
 
 
 def test_line_parse_quarantines_bad_lines(spark, sf001, tmp_path):
@@ -62,10 +80,9 @@ def test_line_parse_quarantines_bad_lines(spark, sf001, tmp_path):
 def test_repaired_text_is_written_in_order(spark, sf001, tmp_path):
     target = str(tmp_path / "repaired")
     repaired = exports.booking_csv_repair(spark, sf001, output_path=target)
-    written = [r[0] for r in spark.read.text(target).collect()]
+    written = lines_in_part_order(target)
     expected = [r[0] for r in repaired.orderBy("line_no").select("line").collect()]
-    assert sorted(written) == sorted(expected)
-    assert len(written) == len(expected)
+    assert written == expected
 
 
 def test_decode_counts_unreadable_records_while_running(spark, sf001):
@@ -88,7 +105,7 @@ def test_stream_reports_unreadable_records(spark, sf001, tmp_path):
     from zonecast.streaming import counts as C
     from zonecast.streaming.events import count_unreadable
 
-    run = C.count_topic(spark, C.table_topic(sf001, "trip_topic"), TRIPS, str(tmp_path / "s"))
+    run = C.count_topic(spark, C.table_topic(spark, sf001, "trip_topic"), TRIPS, str(tmp_path / "s"))
     assert run.unreadable == count_unreadable(read_table(spark, sf001, "trip_topic"))
 
 
