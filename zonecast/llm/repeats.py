@@ -1,7 +1,7 @@
 """Bytes of long passages that occur more than once in a corpus.
 
 Every start of a 400-byte string belongs to a run: the neighbouring starts whose strings have
-the same lowest 32-byte hash. Runs depend on content alone, so inside a repeated passage they
+the same lowest hash of a shorter stretch in them. Runs depend on content alone, so inside a repeated passage they
 are the same wherever it stands. Equal runs settle whole stretches with one comparison. Only
 where a passage begins or ends do runs differ although they share their lowest hash; there each
 string is compared by itself. Strings are compared by 64-bit hashes."""
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.stored import stored
 
-PASSAGE_BYTES, ANCHOR_BYTES = 400, 32
+#: A run is named by the lowest hash of this many bytes. Long ones are rarely shared by chance, so few
+#: strings need a comparison of their own; short ones make fewer runs.
+PASSAGE_BYTES, ANCHOR_BYTES = 400, 240
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
