@@ -136,3 +136,19 @@ def test_training_without_history_says_why(spark, tmp_path):
     write_table(str(tmp_path), "taxi_trips", trips_from_grid(START, {1: [1, 2, 3]}), TRIP_TYPES)
     with pytest.raises(ValueError, match="no trips training rows"):
         models.train(DemandHistory(spark, str(tmp_path), FAST))
+
+
+def test_errors_by_volume_match_brute_force(saved, history):
+    """Three zones fall into the first three quarters, the quietest first."""
+    train = history.features.where(FT.is_train(history.cutoff)).groupBy("zone_id").agg(F.sum("target").alias("n")).collect()
+    order = [r.zone_id for r in sorted(train, key=lambda r: (r.n, r.zone_id))]
+    pairs = {}
+    for r in models._holdout(history).collect():
+        pairs.setdefault(order.index(r.zone_id) + 1, []).append((r.target, r.prediction))
+    got = {r.volume_quarter: r for r in models._errors_by_volume(history, "trips").collect()}
+    assert got.keys() == pairs.keys() == {1, 2, 3}
+    for quarter, rows in pairs.items():
+        mean, mae = sum(t for t, _ in rows) / len(rows), sum(abs(t - p) for t, p in rows) / len(rows)
+        assert (got[quarter].zones, got[quarter].test_rows) == (1, len(rows))
+        assert math.isclose(got[quarter].mean_target, mean) and math.isclose(got[quarter].mae, mae)
+        assert (got[quarter].relative_mae is None) if mean == 0 else math.isclose(got[quarter].relative_mae, mae / mean)

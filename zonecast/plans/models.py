@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.operators import features as FT
@@ -60,8 +61,8 @@ def train(history: DemandHistory, features: tuple[str, ...] | None = None, save:
     """Fit the profile's model on the training side of the time split, score the test
     side, and (by default) save model, dictionary and report. The feature table
     lies in the shared checkpoint folder, so the many training passes read a short
-    lineage and survive executor loss. They run in ``partitions`` tasks, by default as many as
-    the session's shuffles."""
+    lineage and survive executor loss. They run in ``partitions`` tasks, by default in those of
+    the feature table, whose number adaptive execution has fitted to its size."""
     spark = history.spark
     profile = history.profile
     features = tuple(features or profile.features)
@@ -74,9 +75,9 @@ def train(history: DemandHistory, features: tuple[str, ...] | None = None, save:
             f"no {profile.name} training rows in {history.data_dir}: a zone needs at least six "
             "consecutive buckets of history before it yields a feature row"
         )
-    # every tree is a few passes over these rows: spread them over the cluster, also when they are few
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    train_rows = stable.where(FT.is_train(cutoff)).repartition(partitions, "pickup_window", *features)
+    train_rows = stable.where(FT.is_train(cutoff))
+    if partitions:
+        train_rows = train_rows.repartition(partitions, "pickup_window", *features)
     test_rows = stable.where(~FT.is_train(cutoff))
     model = M.fit(M.with_features_cast(train_rows, features), features, profile.trees, profile.depth,
                   profile.learning_rate)
@@ -155,6 +156,36 @@ def booking_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     return _holdout(booking_history(spark, data_dir))
 
 
+def _errors_by_volume(history: DemandHistory, dataset: str) -> DataFrame | None:
+    """Holdout errors per quarter of the zones, ordered by their demand in the training rows."""
+    is_train = FT.is_train(history.cutoff)
+    if history.features.where(~is_train).isEmpty():
+        return None
+    volumes = history.features.groupBy(F.col("zone_id").cast("int").alias("zone_id")).agg(
+        F.coalesce(F.sum(F.when(is_train, F.col("target"))), F.lit(0.0)).alias("volume"))
+    # one row per zone, however many trips there are
+    quarters = volumes.select("zone_id", (1 + F.floor(
+        4 * (F.row_number().over(Window.orderBy("volume", "zone_id")) - 1) / F.lit(volumes.count()))).cast("int").alias("volume_quarter"))
+    diff = F.col("target") - F.col(M.PREDICTION)
+    errors = _holdout(history).join(quarters, "zone_id").groupBy("volume_quarter").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg("target").alias("mean_target"),
+        F.avg(F.abs(diff)).alias("mae"), F.sqrt(F.avg(diff * diff)).alias("rmse"))
+    sizes = quarters.groupBy("volume_quarter").agg(F.count(F.lit(1)).alias("zones"))
+    return errors.join(sizes, "volume_quarter").select(
+        F.lit(dataset).alias("dataset"), "volume_quarter", "zones", "test_rows", "mean_target", "mae", "rmse",
+        F.when(F.col("mean_target") != 0, F.col("mae") / F.col("mean_target")).alias("relative_mae"))
+
+
+def holdout_errors_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether quiet zones are easier to forecast than busy ones: the holdout errors of both
+    models per quarter of their zones, from the quietest (1) to the busiest (4). A dataset
+    without test rows gives no rows."""
+    parts = [_errors_by_volume(trip_history(spark, data_dir), "trips"), _errors_by_volume(booking_history(spark, data_dir), "bookings")]
+    none = spark.createDataFrame([], "dataset string, volume_quarter int, zones long, test_rows long, mean_target double, "
+                                     "mae double, rmse double, relative_mae double")
+    return reduce(DataFrame.unionByName, [p for p in parts if p is not None], none)
+
+
 def trip_weekend_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout errors of the trip model with and without ``is_weekend``, same split."""
     history = trip_history(spark, data_dir)
