@@ -66,6 +66,19 @@ def test_held_out_documents_are_told_apart(spark):
     assert all(r["evidence"] for r in scored if r["score"] > 0.7)
 
 
+def test_insults_that_few_examples_hold_count(spark):
+    """An invented insult that 8 of 600 labelled documents hold, beside the frequent ones."""
+    docs, labels = made_up()
+    rare = [i for i in range(900) if i % 75 == 0]
+    for i in rare:
+        text = " ".join(w for w in docs[i][1].split() if w.startswith("word"))
+        docs[i] = (i, f"{text} glarvikst{chr(97 + i // 75)}", "x", "y")
+    scored = score_documents(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels[:600], LABELS)).collect()
+    found = {r["doc_id"] for r in scored if r["score"] >= 0.7}
+    assert {i for i in rare if i >= 600} <= found
+    assert not [i for i in found if i % 5]
+
+
 def test_missing_labels_and_tables(spark):
     docs, none = spark.createDataFrame([(1, "a", "", "")], DOCS), spark.createDataFrame([], LABELS)
     assert [r["score"] for r in score_documents(docs, none).collect()] == [0.5]

@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,13 @@ from zonecast.workspace import cut_lineage
 
 #: The examples are a sample of this many labelled documents at most.
 MOST_EXAMPLES = 20_000
-#: Terms kept, and how many standard deviations their toxic share must be off the average.
-MOST_TERMS, CLEAR = 1024, 12.0
+#: Examples that a term needs, and how many standard deviations its toxic share must be off the
+#: average. Far lower, chance terms drown the telling ones; far higher, rare insults go unseen.
+LEAST_ROWS, CLEAR = 3, 4.0
 #: Stems are the first letters of longer words, so that inflected and joined forms meet.
-STEMS = (4, 5)
+STEMS = (4, 5, 6, 7)
+#: Different words whose terms a task remembers.
+REMEMBERED = 1 << 17
 NEIGHBOURS = 25
 #: Votes of the average example that every score starts from. An example of cosine c has
 #: c**2 / (1.05 - c) votes: a few hundredths when it's far away, 20 when it's the same vector.
@@ -51,39 +55,53 @@ class Example:
     doc_id: int | None
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class ExampleIndex:
-    """Inverted lists over examples of unit length, in blocks of ``BLOCK``."""
+    """Inverted lists over examples of unit length, in blocks of ``BLOCK``.
 
-    BLOCK = 64
+    A list is cut into one piece per block that has the term. A search reads the ``FIRST`` most
+    promising blocks, then all others that may still hold a nearer example."""
+
+    BLOCK, FIRST = 64, 8
 
     def __init__(self, examples: list[Example], terms: int):
         self.examples = sorted(examples, key=lambda e: (e.terms, e.weights))
         self.rows = np.array([e.rows for e in self.examples], dtype=np.int64)
-        blocks = -(-len(self.examples) // self.BLOCK)
-        self.highest = np.zeros((terms, blocks))
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for i, e in enumerate(self.examples):
-            for t, w in zip(e.terms, e.weights):
-                lists.setdefault((t, i // self.BLOCK), []).append((i % self.BLOCK, w))
-                self.highest[t, i // self.BLOCK] = max(self.highest[t, i // self.BLOCK], w)
-        self.lists = {k: (np.array([i for i, _ in v]), np.array([w for _, w in v])) for k, v in lists.items()}
+        self.blocks = -(-len(self.examples) // self.BLOCK)
+        term = np.array([t for e in self.examples for t in e.terms], dtype=np.int64)
+        order = np.argsort(term, kind="stable")
+        self.example = np.repeat(np.arange(len(self.examples)), [len(e.terms) for e in self.examples])[order]
+        self.weight = np.array([w for e in self.examples for w in e.weights], dtype=float)[order]
+        piece = term[order] * self.blocks + self.example // self.BLOCK
+        self.start = np.flatnonzero(np.diff(piece, prepend=-1))
+        self.size = np.diff(self.start, append=len(piece))
+        self.block = piece[self.start] % max(self.blocks, 1)
+        self.highest = np.maximum.reduceat(self.weight, self.start) if len(piece) else self.weight
+        self.pieces = np.searchsorted(piece[self.start], np.arange(terms + 1) * self.blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, Example]]:
         """The examples of highest cosine above 0, nearest first, until they stand for ``k`` rows."""
-        bounds = weights @ self.highest[terms]
+        sizes = self.pieces[terms + 1] - self.pieces[terms]
+        pieces, weights = _ranges(self.pieces[terms], sizes), np.repeat(weights, sizes)
+        bounds = np.bincount(self.block[pieces], weights * self.highest[pieces], self.blocks)
+        first = np.zeros(self.blocks, dtype=bool)
+        first[np.argsort(-bounds, kind="stable")[:self.FIRST]] = True
         found, cosines, worst = np.empty(0, dtype=np.int64), np.empty(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= worst:
-                break
-            sums = np.zeros(self.BLOCK)
-            for t, w in zip(terms, weights):
-                if (entry := self.lists.get((t, block))) is not None:
-                    sums[entry[0]] += w * entry[1]
+        for turn in (first, ~first):
+            read = (turn & (bounds > worst))[self.block[pieces]]
+            if not read.any():
+                continue
+            sizes = self.size[pieces[read]]
+            entries = _ranges(self.start[pieces[read]], sizes)
+            sums = np.bincount(self.example[entries], np.repeat(weights[read], sizes) * self.weight[entries])
             hits = np.flatnonzero(sums > worst)
-            found, cosines = np.append(found, hits + block * self.BLOCK), np.append(cosines, sums[hits])
+            found, cosines = np.append(found, hits), np.append(cosines, sums[hits])
             order = np.lexsort((found, -cosines))
-            enough = int(np.searchsorted(np.cumsum(self.rows[found[order]]), k)) + 1
-            order = order[:enough]
+            order = order[:int(np.searchsorted(np.cumsum(self.rows[found[order]]), k)) + 1]
             found, cosines = found[order], cosines[order]
             if self.rows[found].sum() >= k:
                 worst = cosines[-1]
@@ -91,7 +109,7 @@ class ExampleIndex:
 
 
 def _telling_terms(docs: DataFrame, labelled: DataFrame) -> list[str]:
-    """The terms whose documents are toxic far more or less often than the average example."""
+    """All terms whose documents are toxic clearly more or less often than the average example."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, toxic = Counter(), Counter()
         for batch in batches:
@@ -113,31 +131,31 @@ def _telling_terms(docs: DataFrame, labelled: DataFrame) -> list[str]:
               .agg(F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic")))
     off = F.abs(F.col("toxic") - F.col("rows") * share) / F.sqrt(
         F.col("rows") * share * (1 - share) * F.greatest(1 - F.col("rows") / n, F.lit(1 / n)))
-    best = counts.where("rows >= 3").withColumn("off", off).where(F.col("off") >= min(CLEAR, math.sqrt(n) / 3))
-    return [r["term"] for r in best.orderBy(F.desc("off"), "term").limit(MOST_TERMS).collect()]
+    return sorted(r["term"] for r in counts.where((F.col("rows") >= LEAST_ROWS) & (off >= CLEAR)).select("term").collect())
 
 
 def _count_terms(docs: DataFrame, terms: list[str]) -> DataFrame:
     """``doc_id``, and the numbers and counts of those ``terms`` that the text holds."""
     numbers = {t: i for i, t in enumerate(terms)}
-    heads = {t[:min(STEMS)] for t in terms}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(REMEMBERED)
+        def numbered(word: str) -> tuple[int, ...]:
+            return tuple(numbers[t] for t in terms_of(word) if t in numbers)
+
         for batch in batches:
             found = []
             for text in batch.column("text"):
-                words = Counter(w for w in _words((text.as_py() or "").lower()) if w[:min(STEMS)] in heads)
-                counts = Counter()
-                for word, n in words.items():
-                    for t in terms_of(word):
-                        if t in numbers:
-                            counts[numbers[t]] += n
+                counts = {}
+                for word, n in Counter(_words((text.as_py() or "").lower())).items():
+                    for t in numbered(word):
+                        counts[t] = counts.get(t, 0) + n
                 found.append(sorted(counts.items()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([[t for t, _ in f] for f in found], pa.list_(pa.int32())),
-                 pa.array([[n for _, n in f] for f in found], pa.list_(pa.int64()))], ["doc_id", "terms", "counts"])
+                 pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32()))], ["doc_id", "terms", "counts"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, terms array<int>, counts array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, terms array<int>, counts array<int>")
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES,
