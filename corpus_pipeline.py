@@ -2,9 +2,9 @@
 
 Five stages run one after the other, each on everything that the stage before kept: toxic
 documents go, one document of each near-duplicate group stays, documents that hold benchmark
-items go, sources are mixed to their target weights, and the mix is cut into shards. Decisions
-are joined to the documents by ``doc_id``; documents without an id can't be named by a filter
-and stay."""
+items go, sources are mixed to their target weights, and the mix is cut into shards. Every stage
+numbers its rows first and joins decisions to them by that number, so each row gets its own,
+whether its ``doc_id`` is repeated, null or neither."""
 
 from __future__ import annotations
 
@@ -15,44 +15,67 @@ from zonecast.llm.decontamination import find_items
 from zonecast.llm.mixing import mix_documents
 from zonecast.llm.sharding import shard_documents
 from zonecast.llm.simhash import near_duplicates
+from zonecast.llm.stored import stored
 from zonecast.llm.toxicity import THRESHOLD, score_documents
 from zonecast.workspace import fresh_path
 
 
+#: The column that holds a row's number within a stage.
+ROW = "stage_row"
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a different number in each row. They are stored, as numbers given anew on
+    each pass over the rows may differ."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the row's number for an id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic."""
-    scored = score_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scored.where(F.col("score") >= THRESHOLD).select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop the documents that score as toxic. A label counts for all rows with its id."""
+    rows = number_rows(docs)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("is_toxic"))
+    labelled = rows.select("doc_id", ROW).join(labels, "doc_id").select(F.col(ROW).alias("doc_id"), F.col("is_toxic").alias("toxic"))
+    toxic = score_documents(by_row(rows), labelled).where(F.col("score") >= THRESHOLD).select(F.col("doc_id").alias(ROW))
+    return rows.join(toxic, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return docs.join(near_duplicates(docs).where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep one row of each near-duplicate group: one with the smallest id, or without an id if
+    none has any."""
+    rows = number_rows(docs)
+    groups = near_duplicates(by_row(rows)).select(F.col("doc_id").alias(ROW), "component_id")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(rank).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    found = find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = number_rows(docs)
+    found = find_items(by_row(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of the words. A
     document that the mix takes twice is two equal rows."""
-    mixed = mix_documents(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
-    repeated = docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    rows = number_rows(docs)
+    # rows without an id are shuffled by their text
+    named = rows.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    mixed = mix_documents(named, key=(ROW,)).select(ROW, F.col("copies").alias("mixed_copies"))
+    repeated = rows.join(mixed, ROW)
     return repeated.withColumn("mixed_copy", F.explode(F.array_repeat(F.lit(1), F.col("mixed_copies")))).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard and the slot that each row is written to. Equal rows share the slots that
-    belong to their id and text."""
-    checksum = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
-    slots = shard_documents(docs).groupBy(F.col("doc_id").alias("placed_id"), F.col("text_crc32").alias("placed_crc32")).agg(
-        F.collect_list(F.struct("shard", "slot")).alias("places"))
-    once = docs.withColumn("crc32", checksum).dropDuplicates(["doc_id", "crc32"])
-    placed = once.join(slots, F.col("doc_id").eqNullSafe(F.col("placed_id")) & (F.col("crc32") == F.col("placed_crc32")))
-    return placed.select(*docs.columns, F.inline("places"))
+    """Add the shard and the slot that each row is written to."""
+    rows = number_rows(docs)
+    return rows.join(shard_documents(rows, key=(ROW,)).select(ROW, "shard", "slot"), ROW).select(*docs.columns, "shard", "slot")
 
 
 STAGES = [

@@ -51,17 +51,18 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WE
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.0,
-                  most_passes: int = MOST_PASSES, seed: int = 17) -> DataFrame:
+                  most_passes: int = MOST_PASSES, seed: int = 17, key: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``, ``source``) with its ``size`` in words,
     its source's size and target, the number of ``copies`` the mix holds and the words
     ``taken`` by them.
 
     A null text has no words; null is a source of its own. The shuffle depends on id, size and
-    ``seed`` only, so reruns agree. Rows equal in all of these are interchangeable. Only one
-    figure per source reaches the Spark driver."""
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    ``seed`` only, so reruns agree. Rows equal in all of these are interchangeable, unless the
+    columns ``key``, which the result keeps, tell them apart. Only one figure per source reaches
+    the Spark driver."""
+    sized = docs.select(*key, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     queued = running_totals(sized.withColumn("shuffle", F.xxhash64("doc_id", F.lit(seed))),
-                            ["source", "shuffle", "doc_id", "size"], "size")
+                            ["source", "shuffle", "doc_id", "size", *key], "size")
     starts = {r["source"]: r for r in queued.rows.groupBy("source").agg(
         F.sum("size").alias("size"), F.min("before").alias("start")).collect()}
     targets = source_targets({s: r["size"] for s, r in starts.items()}, weights, share, most_passes)
@@ -86,7 +87,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
         cut = F.struct(F.lit(over["finish"]).alias("finish"), F.lit(over["place"]).alias("place"), F.lit(over["pass"]).alias("pass"))
         kept = F.filter(passes, lambda n: finish(n) < cut)
     return (rows.withColumn("copies", F.size(kept))
-            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select(*key, "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
 
 
 def mix_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,21 +23,23 @@ RECORD_OVERHEAD = 8
 SHARDS = 24
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS, key: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): its ``size``, its text's CRC-32, its
     ``shard`` (0 to ``shards`` - 1) and its ``slot`` there, without gaps from 0.
 
     A null text has no bytes and the checksum 0; it still takes its record overhead. Rows with
-    equal ids and texts are told apart by nothing and take any order among themselves. With
-    fewer documents than shards some shards stay empty. Other columns are ignored."""
+    equal ids and texts take any order among themselves, unless the columns ``key``, which the
+    result keeps, tell them apart. With fewer documents than shards some shards stay empty.
+    Other columns are ignored."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
+        *key,
         "doc_id",
         (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
     )
-    line = running_totals(rows, ["text_hash", "text_crc32", "doc_id"], "size")
+    line = running_totals(rows, ["text_hash", "text_crc32", "doc_id", *key], "size")
     cuts = _cuts(line, shards)
     offsets = np.array([c[0] for c in cuts], dtype=np.int64)
     positions = np.array([0, *(c[1] for c in cuts)], dtype=np.int64)
@@ -49,7 +51,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             yield pd.DataFrame({"shard": shard.astype(np.int32), "slot": position.to_numpy() - positions[shard]})
 
     return (line.rows.withColumn("place", place("before", "position"))
-            .select("doc_id", "size", "text_crc32", "place.shard", "place.slot"))
+            .select(*key, "doc_id", "size", "text_crc32", "place.shard", "place.slot"))
 
 
 def _cuts(line: RunningTotals, shards: int) -> list[tuple[int, int]]:
