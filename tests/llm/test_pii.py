@@ -40,3 +40,13 @@ def test_labels_find_unseen_identifiers(spark):
     assert listed(21) == listed(22) == listed(23) == listed(24) == []
     assert listed(0) == [("email", 21, 39)]
     assert find_personal_data(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_words_around_seeds_and_long_keys_find_identifiers(spark):
+    """Made-up prose and keys: ``me at`` is followed by seeds, ``of the`` mostly by other words."""
+    docs = [(i, f"You can reach me at user{i}@mail.example today. Most of the user{i}@mail.example " + "part of the prose " * 9, "", "") for i in range(8)]
+    docs += [(10 + i, f'so token = "{i}{"ab34" * 9}cde" and', "", "") for i in range(5)]
+    docs += [(20, "Please reach me at member-77123 today", "", ""), (21, "one of the blue-77123 things", "", ""), (22, 'my token = "xyz-77-q" here', "", "")]
+    got = {r["doc_id"]: [(KINDS[s["kind"]], s["start"], s["end"]) for s in r["spans"]] for r in find_personal_data(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got[20] == [("identifier", 19, 31)] and got[21] == []
+    assert got[10] == [("identifier", 12, 52)] and got[22] == [("identifier", 12, 20)]
