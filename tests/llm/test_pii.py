@@ -50,3 +50,9 @@ def test_words_around_seeds_and_long_keys_find_identifiers(spark):
     got = {r["doc_id"]: [(KINDS[s["kind"]], s["start"], s["end"]) for s in r["spans"]] for r in find_personal_data(spark.createDataFrame(docs, DOCS)).collect()}
     assert got[20] == [("identifier", 19, 31)] and got[21] == []
     assert got[10] == [("identifier", 12, 52)] and got[22] == [("identifier", 12, 20)]
+
+
+def test_long_values_are_marked_whole(spark):
+    docs = [(i, f"Contact: user{i}@mail.example or not.", "", "") for i in range(8)] + [(20, f"Contact: {'member-7' * 20} please", "", "")]
+    got = {r["doc_id"]: r["spans"] for r in find_personal_data(spark.createDataFrame(docs, DOCS)).collect()}
+    assert [(s["start"], s["end"]) for s in got[20]] == [(9, 169)]

@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,16 +34,17 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_VALUE = re.compile(r"""[=:#]+[\x20]?["']?([^\s"',;=:#]{4,64})""")
+_VALUE = re.compile(r"""[=:#]+[\x20]?["']?([^\s"',;=:#]{4,})""")
 _SECRET = re.compile(r"(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}")
 # whole words that hold a digit; each is tried from its start only
 _NUMBERED = re.compile(r"""(?<![^\s"',;=:#])[^\s"',;=:#0-9]*+[0-9][^\s"',;=:#]*+""")
 #: Characters on each side of a value in which two words are looked for.
 _REACH = 80
+_DIGIT = re.compile("[0-9]")
 _LABEL = re.compile(r"([^\W\d_]{2,20})[\x20]?\Z")
 
 _SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
-_LABELLED = pa.struct([("label", pa.string()), ("value", pa.string()), ("seed", pa.bool_()), ("start", pa.int64()), ("end", pa.int64())])
+_LABELLED = pa.struct([("label", pa.string()), ("value", pa.binary()), ("numbered", pa.bool_()), ("seed", pa.bool_()), ("start", pa.int64()), ("end", pa.int64())])
 
 
 def luhn(digits: str) -> bool:
@@ -135,13 +137,16 @@ def common_words(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans and labelled values of each text. A hash stands for the whole value, however long."""
     for batch in batches:
         spans, labelled = [], []
         for text in batch.column("text"):
             text = text.as_py() or ""
             found = base_spans(text)
             spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-            labelled.append([dict(zip(("label", "value", "seed", "start", "end"), v)) for v in labelled_values(text, found)])
+            labelled.append([
+                {"label": label, "value": xxhash.xxh128_digest(value.encode("utf-8", "surrogatepass")), "numbered": bool(_DIGIT.search(value)),
+                 "seed": seed, "start": start, "end": end} for label, value, seed, start, end in labelled_values(text, found)])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(spans, pa.list_(_SPAN)), pa.array(labelled, pa.list_(_LABELLED))],
             ["doc_id", "spans", "labelled"])
@@ -169,13 +174,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     A null text is empty. An identifier holds a digit and overlaps no span found by form. Other
     columns are ignored."""
-    scan = "doc_id long, spans array<struct<kind: int, start: long, end: long>>, labelled array<struct<label: string, value: string, seed: boolean, start: long, end: long>>"
+    scan = "doc_id long, spans array<struct<kind: int, start: long, end: long>>, labelled array<struct<label: string, value: binary, numbered: boolean, seed: boolean, start: long, end: long>>"
     found = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scan, scan)
                         .withColumn("row", F.monotonically_increasing_id()))
     labelled = found.select("row", "spans", F.inline("labelled"))
     labels = confident_labels(labelled.join(F.broadcast(common_words(docs, labelled)), "label", "left_anti").select("label", "value", "seed"))
     apart = F.forall("spans", lambda s: (s["end"] <= F.col("start")) | (s["start"] >= F.col("end")))
-    more = (labelled.where(F.col("value").rlike("[0-9]") & apart).join(labels, "label").groupBy("row")
+    more = (labelled.where(F.col("numbered") & apart).join(labels, "label").groupBy("row")
             .agg(F.collect_set(F.struct(F.lit(KINDS.index("identifier")).alias("kind"), "start", "end")).alias("more")))
     return found.join(more, "row", "left").select(
         "doc_id", F.sort_array("spans").alias("base"),
