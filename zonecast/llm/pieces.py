@@ -13,10 +13,11 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
-from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
-from zonecast.llm.stored import stored
-
 MARK = "▁"
-_marked_words = re.compile(" +[^ ]*").findall
+_further_space = re.compile("(?<= ) |^ ")
 
 
 @lru_cache(maxsize=1)
@@ -47,23 +46,20 @@ def read_model(path: str) -> bytes:
     return model
 
 
-class Numbers(dict):
-    """Numbers words from 0 in order of first sight."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
-
-
-def marked_words(text: str | None) -> list[str]:
-    """The text's marked words, the first one with the mark that the model puts before a text."""
-    return _marked_words(" " + text.replace(MARK, " ")) if text else []
+def one_space_a_word(text: str | None) -> str | None:
+    """The text with a single space before each marked word but the first. The model puts a mark before
+    the text and reads spaces as marks, so the further spaces of a run are written as marks."""
+    if not text:
+        return None
+    if MARK in text:
+        text = text.replace(MARK, " ")
+    return _further_space.sub(MARK, text) if "  " in text or text[0] == " " else text
 
 
 def segment(words: list[str], model: bytes) -> list[list[int]]:
-    """The piece ids of each marked word. The model marks the first word by itself, so one space goes."""
+    """The piece ids of each marked word, given without its first mark."""
     lone = [processor(model).piece_to_id(MARK)]
-    return [ids or lone for ids in processor(model).encode([w[1:] for w in words], num_threads=1)]
+    return [ids or lone for ids in processor(model).encode(words, num_threads=1)]
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -75,89 +71,108 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _blocks(docs: DataFrame, parts: int) -> DataFrame:
-    """One row per block of texts: their ids, word counts and packed word numbers, and the block's
-    different words, split into ``parts`` by a hash of the word and numbered in that order."""
-    schema = T.StructType([
-        T.StructField("block", T.LongType()), T.StructField("doc_id", T.ArrayType(docs.schema["doc_id"].dataType)),
-        T.StructField("sizes", T.ArrayType(T.IntegerType())), T.StructField("numbers", T.BinaryType()),
-        T.StructField("words", T.ArrayType(T.StructType([
-            T.StructField("part", T.IntegerType()), T.StructField("words", T.ArrayType(T.StringType()))])))])
-    arrow = to_arrow_schema(schema)
+class Block:
+    """A batch of texts as ``numbers`` of their marked ``words``, of which each text has ``sizes``. The words
+    are split into parts by their hash and numbered in that order; ``digest`` tells them from other words."""
 
+    def __init__(self, texts: pa.Array, parts: int):
+        texts = pc.split_pattern(pa.array(map(one_space_a_word, texts.to_pylist()), pa.string()), " ")
+        self.sizes = pc.fill_null(pc.list_value_length(texts), 0).cast(pa.int32())
+        found = texts.flatten().dictionary_encode()
+        hashes = pd.util.hash_array(found.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+        self.part = (hashes % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(self.part, kind="stable")
+        place = np.empty(len(order), dtype=np.uint32)
+        place[order] = np.arange(len(order))
+        self.part, self.words = self.part[order], found.dictionary.take(pa.array(order))
+        self.numbers = place[found.indices.to_numpy()]
+        self.digest = int((hashes[order] * np.arange(1, 2 * len(order), 2, dtype=np.uint64)).sum().view(np.int64))
+
+
+def _map_blocks(docs: DataFrame, parts: int, describe, schema: T.StructType) -> DataFrame:
+    """``describe(block, batch)`` of every block, with the block's key."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            known, sizes, numbers = Numbers(), [], []
-            for text in batch.column("text"):
-                words = marked_words(text.as_py())
-                sizes.append(len(words))
-                numbers.append(np.fromiter(map(known.__getitem__, words), dtype=np.uint32, count=len(words)))
-            words = np.array(list(known), dtype=object)
-            part = np.fromiter((crc32(w.encode()) % parts for w in known), dtype=np.int32, count=len(known))
-            order = np.argsort(part, kind="stable")
-            place = np.empty(len(order), dtype=np.uint32)
-            place[order] = np.arange(len(order))
-            used, first = np.unique(part[order], return_index=True)
-            groups = [{"part": p, "words": w} for p, w in zip(used.tolist(), np.split(words[order], first[1:]))]
-            row = {"block": block, "doc_id": batch.column("doc_id").to_pylist(), "sizes": sizes,
-                   "numbers": pack(place[np.concatenate(numbers)]), "words": groups}
-            yield pa.RecordBatch.from_pylist([row], schema=arrow)
-            block += 1
+            if batch.num_rows:
+                block = Block(batch.column("text"), parts)
+                columns = describe(block, batch)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(columns[0]), number)), pa.array(np.full(len(columns[0]), block.digest)), *columns], schema=arrow)
+                number += 1
 
+    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("digest", T.LongType()), *schema.fields])
+    arrow = to_arrow_schema(schema)
     return docs.select("doc_id", "text").mapInArrow(read, schema)
 
 
+def _one(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _texts_of(block: Block, batch: pa.RecordBatch) -> list[pa.Array]:
+    return [_one(batch.column("doc_id")), _one(block.sizes), pa.array([pack(block.numbers)], pa.binary())]
+
+
+def _words_of(block: Block, batch: pa.RecordBatch) -> list[pa.Array]:
+    parts, first = np.unique(block.part, return_index=True)
+    return [pa.array(parts), pa.ListArray.from_arrays(pa.array(np.r_[first, len(block.part)].astype(np.int32)), block.words)]
+
+
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``ids``, the piece ids of the whole text, for each row of ``docs`` (``doc_id``, ``text``).
 
     The ids are those that the library gives for the text, without begin or end ids. A null or
     empty text has none. Rows are told apart by their place, so repeated and null ids stay apart.
-    Other columns are ignored."""
+    Other columns are ignored. ``docs`` is read twice, which takes less disk than to keep its word
+    numbers. It must give its rows in the same order both times, as a stored table does; the job
+    fails if it doesn't."""
     model = read_model(model_path)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(_blocks(docs, parts), "blocks")
+    id_field = T.StructField("doc_id", docs.schema["doc_id"].dataType)
+    texts = _map_blocks(docs, parts, _texts_of, T.StructType([
+        T.StructField("doc_id", T.ArrayType(id_field.dataType)), T.StructField("sizes", T.ArrayType(T.IntegerType())),
+        T.StructField("numbers", T.BinaryType())]))
+    words = _map_blocks(docs, parts, _words_of, T.StructType([
+        T.StructField("part", T.IntegerType()), T.StructField("words", T.ArrayType(T.StringType()))]))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[int]] = {}  # the words of one part
         for batch in batches:
-            for block, part, words in zip(*(batch.column(c).to_pylist() for c in ("block", "part", "words"))):
+            lengths, found = [], []
+            for words in batch.column("words"):
+                words = words.values.to_numpy(zero_copy_only=False).tolist()
                 fresh = [w for w in words if w not in known]
                 known.update(zip(fresh, segment(fresh, model)))
                 ids = [known[w] for w in words]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([part], pa.int32()),
-                     pa.array([pack(np.fromiter(map(len, ids), dtype=np.uint32))], pa.binary()),
-                     pa.array([pack(np.fromiter((i for word in ids for i in word), dtype=np.uint32))], pa.binary())],
-                    ["block", "part", "lengths", "ids"])
+                lengths.append(pack(np.fromiter(map(len, ids), dtype=np.uint32)))
+                found.append(pack(np.fromiter((i for word in ids for i in word), dtype=np.uint32)))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in keys), pa.array(lengths, pa.binary()), pa.array(found, pa.binary())], [*keys, "lengths", "ids"])
 
-    pieces = (blocks.select("block", F.inline("words")).repartition(parts, "part")
-              .mapInArrow(look_up, "block long, part int, lengths binary, ids binary"))
+    keys = ["block", "digest", "part"]
+    pieces = words.repartition(parts, "part").mapInArrow(look_up, "block long, digest long, part int, lengths binary, ids binary")
 
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    id_type = to_arrow_schema(schema).field("doc_id").type
+    schema = T.StructType([id_field, T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def put_back(texts: pa.Table, pieces: pa.Table) -> pa.Table:
+        if not texts.num_rows:
+            raise ValueError("the texts came in another order when they were read again")
         pieces = pieces.sort_by("part")
         lengths, ids = ([unpack(p.as_py()) for p in pieces.column(c)] for c in ("lengths", "ids"))
         lengths, ids = (np.concatenate([np.zeros(0, dtype=np.uint32), *x]).astype(np.int32) for x in (lengths, ids))
         starts = np.cumsum(lengths, dtype=np.int32) - lengths
-        found = []
-        for block in texts.to_pylist():
-            numbers, ends = unpack(block["numbers"]), np.cumsum(block["sizes"], dtype=np.int64)
-            values, sizes = [], []
-            for words in np.split(numbers, ends[:-1]):
-                count = lengths[words]
-                upto = np.cumsum(count)
-                values.append(ids[np.repeat(starts[words] - upto + count, count) + np.arange(count.sum(), dtype=np.int32)])
-                sizes.append(len(values[-1]))
-            offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-            found.append(pa.table([pa.array(block["doc_id"], id_type), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values)))], ["doc_id", "ids"]))
-        return pa.concat_tables(found)
-
-    return blocks.select("block", "doc_id", "sizes", "numbers").groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(put_back, schema)
+        numbers, sizes = unpack(texts["numbers"][0].as_py()), texts["sizes"][0].values.to_numpy()
+        values, counts = [], [0]
+        for words in np.split(numbers, np.cumsum(sizes[:-1], dtype=np.int64)):
+            count = lengths[words]
+            upto = np.cumsum(count)
+            values.append(ids[np.repeat(starts[words] - upto + count, count) + np.arange(count.sum(), dtype=np.int32)])
+            counts.append(len(values[-1]))
+        offsets = pa.array(np.cumsum(counts).astype(np.int32))
+        return pa.table([texts["doc_id"][0].values, pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values)))], ["doc_id", "ids"])
+
+    return texts.groupBy("block", "digest").cogroup(pieces.groupBy("block", "digest")).applyInArrow(put_back, schema)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -166,7 +181,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [processor(model).decode(ids.as_py() or []) for ids in batch.column("ids")]
+            texts = [processor(model).decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("ids")]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     kept = encoded.drop("decoded")
