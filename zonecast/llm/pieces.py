@@ -27,6 +27,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
+#: A block has this many bytes of text or a single longer text, so that a task can hold it.
+BLOCK_BYTES = 1 << 24
 _further_space = re.compile("(?<= ) |^ ")
 
 
@@ -89,17 +91,25 @@ class Block:
         self.digest = int((hashes[order] * np.arange(1, 2 * len(order), 2, dtype=np.uint64)).sum().view(np.int64))
 
 
-def _map_blocks(docs: DataFrame, parts: int, describe, schema: T.StructType) -> DataFrame:
+def _slices(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in blocks."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // block_bytes)) + 1), batch.num_rows]
+    for low, high in zip(cuts, cuts[1:]):
+        if low < high:
+            yield batch.slice(low, high - low)
+
+
+def _map_blocks(docs: DataFrame, parts: int, block_bytes: int, describe, schema: T.StructType) -> DataFrame:
     """``describe(block, batch)`` of every block, with the block's key."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            if batch.num_rows:
-                block = Block(batch.column("text"), parts)
-                columns = describe(block, batch)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(columns[0]), number)), pa.array(np.full(len(columns[0]), block.digest)), *columns], schema=arrow)
-                number += 1
+        for rows in (rows for batch in batches for rows in _slices(batch, block_bytes)):
+            block = Block(rows.column("text"), parts)
+            columns = describe(block, rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(columns[0]), number)), pa.array(np.full(len(columns[0]), block.digest)), *columns], schema=arrow)
+            number += 1
 
     schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("digest", T.LongType()), *schema.fields])
     arrow = to_arrow_schema(schema)
@@ -119,7 +129,7 @@ def _words_of(block: Block, batch: pa.RecordBatch) -> list[pa.Array]:
     return [pa.array(parts), pa.ListArray.from_arrays(pa.array(np.r_[first, len(block.part)].astype(np.int32)), block.words)]
 
 
-def encode(docs: DataFrame, model_path: str) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and ``ids``, the piece ids of the whole text, for each row of ``docs`` (``doc_id``, ``text``).
 
     The ids are those that the library gives for the text, without begin or end ids. A null or
@@ -130,10 +140,10 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     model = read_model(model_path)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_field = T.StructField("doc_id", docs.schema["doc_id"].dataType)
-    texts = _map_blocks(docs, parts, _texts_of, T.StructType([
+    texts = _map_blocks(docs, parts, block_bytes, _texts_of, T.StructType([
         T.StructField("doc_id", T.ArrayType(id_field.dataType)), T.StructField("sizes", T.ArrayType(T.IntegerType())),
         T.StructField("numbers", T.BinaryType())]))
-    words = _map_blocks(docs, parts, _words_of, T.StructType([
+    words = _map_blocks(docs, parts, block_bytes, _words_of, T.StructType([
         T.StructField("part", T.IntegerType()), T.StructField("words", T.ArrayType(T.StringType()))]))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +190,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     model = Path(model_path).read_bytes()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(low, 512) for batch in batches for low in range(0, batch.num_rows, 512)):
             texts = [processor(model).decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("ids")]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
