@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
 #: A block has this many bytes of text or a single longer text, so that a task can hold it.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 _further_space = re.compile("(?<= ) |^ ")
 
 
@@ -126,7 +126,8 @@ def _texts_of(block: Block, batch: pa.RecordBatch) -> list[pa.Array]:
 
 def _words_of(block: Block, batch: pa.RecordBatch) -> list[pa.Array]:
     parts, first = np.unique(block.part, return_index=True)
-    return [pa.array(parts), pa.ListArray.from_arrays(pa.array(np.r_[first, len(block.part)].astype(np.int32)), block.words)]
+    words = block.words.to_numpy(zero_copy_only=False)
+    return [pa.array(parts), pa.array([zstandard.compress(" ".join(group).encode()) for group in np.split(words, first[1:])][:len(parts)], pa.binary())]
 
 
 def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -144,14 +145,14 @@ def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) ->
         T.StructField("doc_id", T.ArrayType(id_field.dataType)), T.StructField("sizes", T.ArrayType(T.IntegerType())),
         T.StructField("numbers", T.BinaryType())]))
     words = _map_blocks(docs, parts, block_bytes, _words_of, T.StructType([
-        T.StructField("part", T.IntegerType()), T.StructField("words", T.ArrayType(T.StringType()))]))
+        T.StructField("part", T.IntegerType()), T.StructField("words", T.BinaryType())]))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[int]] = {}  # the words of one part
         for batch in batches:
             lengths, found = [], []
             for words in batch.column("words"):
-                words = words.values.to_numpy(zero_copy_only=False).tolist()
+                words = zstandard.decompress(words.as_py()).decode().split(" ")
                 fresh = [w for w in words if w not in known]
                 known.update(zip(fresh, segment(fresh, model)))
                 ids = [known[w] for w in words]
