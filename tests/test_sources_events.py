@@ -118,3 +118,15 @@ def test_events_round_trip_through_the_decoder(spark, sf001):
     back = decode(as_records, TRIP_EVENT_SCHEMA, keep=tuple(f"_{f.name}" for f in TRIP_EVENT_SCHEMA))
     mismatches = back.where(" OR ".join(f"NOT ({f.name} <=> _{f.name})" for f in TRIP_EVENT_SCHEMA)).count()
     assert mismatches == 0
+
+
+@pytest.mark.parametrize("message,zone", [
+    ('{"pickup_zone_id":1}', 1), (' {"x":{"a":["}"]},"pickup_zone_id":1}\n', 1), ('{"x":"}{","pickup_zone_id":1}', 1),
+    ('{"pickup_zone_id":1} xyz}', None), ('{"pickup_zone_id":1}}', None), ('{"pickup_zone_id":1}{"pickup_zone_id":2}', None),
+    ('{"pickup_zone_id":1},"end":1}', None), ('[{"pickup_zone_id":1}]', None), ("null", None), ("", None)])
+def test_a_message_is_one_object(spark, message, zone):
+    from zonecast.streaming.events import TRIP_EVENT_SCHEMA, count_unreadable, decode
+
+    records = spark.createDataFrame([(0, 0, message.encode())], "partition int, offset long, value binary")
+    assert decode(records, TRIP_EVENT_SCHEMA).first()["pickup_zone_id"] == zone
+    assert count_unreadable(records) == (zone is None)

@@ -3,6 +3,7 @@ small made-up topic whose broker times place events in chosen micro-batches."""
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,17 @@ def test_every_late_record_is_reported(spark, tmp_path):
     late = C.late_rows(run).collect()
     assert sorted(r.offset for r in late) == [2, 3, 4] and {r.run for r in late} == {2}
     assert {r.watermark.strftime("%H:%M") for r in late} == {"10:30"}
+    assert sorted(map(tuple, run.reports().select("records", "unreadable", "late").collect())) == [(1, 0, 0), (1, 0, 0), (3, 0, 3)]
+
+
+def test_snapshots_spare_earlier_changes(spark, topic_dir, tmp_path):
+    whole = C.replay(spark, read_table(spark, topic_dir, "trip_topic"), TRIPS, str(tmp_path / "whole"), slices=4)
+    run = C.StreamRun(spark, TRIPS, whole.workdir)
+    before = _keyed(run.counts(3))
+    run.store_snapshot(2)
+    assert _keyed(run.counts(3)) == before and _keyed(run.counts()) == _keyed(whole.counts())
+    # the changes up to the snapshot are not read again
+    assert re.search(r"PartitionFilters: \[[^]]*> 2\)\]", run.counts()._jdf.queryExecution().executedPlan().toString())
 
 
 def test_topic_in_part_files_and_empty_topic(spark, topic_dir, tmp_path):

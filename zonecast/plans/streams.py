@@ -67,8 +67,9 @@ def booking_event_decode(spark: SparkSession, data_dir: str, observe=E.DECODE_ME
 def _count(spark: SparkSession, data_dir: str, profile: DemandProfile, source=None) -> DataFrame:
     source = source or C.table_topic(spark, data_dir, profile.topic_table)
     run = C.count_topic(spark, source, profile, fresh_path(spark, "streams", profile.name))
-    log.info("%s stream: %d rows dropped by the watermark, %d records unreadable",
-             profile.name, run.dropped_by_watermark, run.unreadable)
+    for report in run.reports().collect():
+        log.info("%s stream: %d of %d records dropped by the watermark, %d unreadable",
+                 profile.name, report["late"], report["records"], report["unreadable"])
     return run.counts()
 
 

@@ -4,7 +4,8 @@ The stream reads the event topic from the earliest offset, decodes each message,
 watermark on the pickup time and counts events per (window, zone) in update mode. Each
 micro-batch's changed groups are appended, by batch id, to a changelog table in the
 shared job folder; the result table is the latest count per key in that changelog
-(an upsert that never sums). The checkpoint makes a restart continue where it stopped:
+(an upsert that never sums). Every so many batches the result is stored as a snapshot, so that
+reading it takes one snapshot and the batches since. The checkpoint makes a restart continue where it stopped:
 no record is counted twice or lost.
 
 Offline, the topic is a table of broker records (``partition, offset, timestamp,
@@ -15,6 +16,7 @@ checkpoint in between, which is how late arrivals become visible and are dropped
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 from zonecast.profiles import DemandProfile, TRIPS
 from zonecast.sources.tables import TOPIC_SCHEMA
 from zonecast.streaming.events import BOOKING_EVENT_SCHEMA, TRIP_EVENT_SCHEMA, decode
-from zonecast.workspace import is_folder
+from zonecast.workspace import is_folder, latest_version, move_folder
 
 
 def event_schema(profile: DemandProfile):
@@ -33,12 +35,14 @@ def event_schema(profile: DemandProfile):
 
 @dataclass(frozen=True)
 class TopicSource:
-    """A broker topic, or a folder of Parquet broker records standing in for it."""
+    """A broker topic, or a folder standing in for it: of Parquet broker records or, with ``lines``, of
+    JSON lines as a :class:`~zonecast.streaming.events.TopicSink` writes them."""
 
     topic: str | None = None
     bootstrap_servers: str | None = None
     folder: str | None = None
     file_glob: str | None = None
+    lines: bool = False
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         if self.bootstrap_servers:
@@ -50,6 +54,10 @@ class TopicSource:
                 .load()
             )
             return raw.select("partition", "offset", "timestamp", "value")
+        if self.lines:
+            raw = spark.readStream.option("recursiveFileLookup", "true").text(self.folder)
+            return raw.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA.fields[:-1]],
+                              F.col("value").cast("binary").alias("value"))
         reader = spark.readStream.schema(TOPIC_SCHEMA)
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
@@ -96,6 +104,7 @@ class StreamRun:
     workdir: str
     progress: list[dict] = field(default_factory=list)
     slices: dict[int, int] = field(default_factory=dict)  # batch id -> replay slice
+    snapshot_every: int = 100  # batches
 
     @property
     def checkpoint(self) -> str:
@@ -116,19 +125,57 @@ class StreamRun:
             F.col("batch_id").cast("long"), "window_start", "window_end", p.stream_zone_col, p.stream_count_col
         )
 
-    def counts(self) -> DataFrame:
-        """Result table: the latest running count of every key (upsert, never a sum)."""
+    def counts(self, before: int | None = None) -> DataFrame:
+        """Result table: the latest running count of every key (upsert, never a sum), as it was
+        ``before`` a batch if one is given. Reads the latest snapshot and the changes since."""
         p = self.profile
-        latest = self.changelog().groupBy("window_start", p.stream_zone_col).agg(
+        changes = self.changelog()
+        if before is not None:
+            changes = changes.where(F.col("batch_id") < before)
+        snapshot = latest_version(self.spark, self._snapshots, "_SUCCESS", None if before is None else f"{before:012d}")
+        if snapshot:
+            stored = self.spark.read.parquet(snapshot)
+            upto = int(snapshot.rsplit("=", 1)[1].split("-")[0])
+            changes = changes.where(F.col("batch_id") > upto).unionByName(stored.withColumn("batch_id", F.lit(upto).cast("long")))
+        latest = changes.groupBy("window_start", p.stream_zone_col).agg(
             F.max_by(F.struct("window_end", p.stream_count_col), "batch_id").alias("_v")
         )
         return latest.select("window_start", "_v.window_end", p.stream_zone_col, f"_v.{p.stream_count_col}")
 
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.workdir}/snapshots"
+
+    def store_snapshot(self, batch_id: int) -> None:
+        """Store the result table as it is after a batch."""
+        self.counts(batch_id + 1).write.parquet(f"{self._snapshots}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    def reports(self) -> DataFrame:
+        """One row per finished run that read records: its ``first_batch``, how many ``records`` it read, how
+        many were ``unreadable``, and how many were dropped as ``late``."""
+        schema = "first_batch long, records long, unreadable long, late long"
+        if not is_folder(self.spark, f"{self.workdir}/reports"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.workdir}/reports")
+
+    def store_report(self, batches: list[dict]) -> None:
+        """Store the report of a run over ``batches``. Each record with a pickup time was either late or has
+        raised a count, so the late ones are those that the result table didn't grow by."""
+        metrics = [(b["batchId"], m) for b in batches if (m := (b.get("observedMetrics") or {}).get(READ_METRICS)) and m["records"]]
+        if not metrics:
+            return
+        first = min(batch for batch, _ in metrics)
+        size = lambda counts: counts.agg(F.coalesce(F.sum(self.profile.stream_count_col), F.lit(0))).first()[0]
+        total = lambda name: sum(int(m[name]) for _, m in metrics)
+        late = total("timed") - (size(self.counts()) - size(self.counts(first)))
+        self.spark.createDataFrame([(first, total("records"), total("unreadable"), late)], self.reports().schema).coalesce(1).write.mode(
+            "append").parquet(f"{self.workdir}/reports")
+
     @property
     def dropped_by_watermark(self) -> int:
         """Groups that the stateful operator dropped as late, from the query progress. Spark counts
         them after each task has pre-aggregated its records, so several late records of one
-        window and zone can count as one; :func:`late_rows` lists every record."""
+        window and zone can count as one; :meth:`reports` counts the records."""
         return sum(
             op.get("numRowsDroppedByWatermark", 0)
             for pr in self.progress for op in pr.get("stateOperators", [])
@@ -153,12 +200,14 @@ def _changelog_writer(run: StreamRun):
     def write(batch: DataFrame, batch_id: int) -> None:
         # one folder per batch, overwritten on a retry of the same batch: idempotent
         batch.write.mode("overwrite").parquet(f"{run.changelog_path}/batch_id={batch_id}")
+        if (batch_id + 1) % run.snapshot_every == 0:
+            run.store_snapshot(batch_id)
 
     return write
 
 
 def run_once(run: StreamRun, source: TopicSource) -> list[dict]:
-    """Process everything available in ``source`` from the checkpoint and stop."""
+    """Process everything available in ``source`` from the checkpoint, stop, and store a report."""
     spark = run.spark
     counts = windowed_counts(source.read_stream(spark), run.profile)
     query = (
@@ -173,6 +222,7 @@ def run_once(run: StreamRun, source: TopicSource) -> list[dict]:
         raise query.exception()
     new = [p for p in (query.recentProgress or [])]
     run.progress.extend(new)
+    run.store_report(new)
     return new
 
 
@@ -208,9 +258,9 @@ def count_topic(spark: SparkSession, source: TopicSource, profile: DemandProfile
 
 def replay(spark: SparkSession, topic: DataFrame, profile: DemandProfile, workdir: str, slices: int = 8) -> StreamRun:
     """Feed an offline topic table to the stream in ``slices`` consecutive broker-time
-    slices. Each slice is staged as files and consumed by one restart of the query from
-    the same checkpoint, so each slice is one micro-batch and the watermark advances
-    between slices as it would on a live broker."""
+    slices. The slices are written in one pass over the topic; each is then moved to the stream's folder and
+    consumed by one restart of the query from the same checkpoint, so each slice is one micro-batch and
+    the watermark advances between slices as it would on a live broker."""
     run = StreamRun(spark, profile, workdir)
     bounds = topic.agg(
         F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi")
@@ -220,9 +270,11 @@ def replay(spark: SparkSession, topic: DataFrame, profile: DemandProfile, workdi
         return run
     lo, hi = bounds["lo"], bounds["hi"]
     place = F.floor(F.lit(slices) * (F.unix_micros("timestamp") - lo) / (hi - lo + 1))
+    topic.withColumn("slice", place).write.partitionBy("slice").parquet(f"{workdir}/slices")
     source = TopicSource(folder=stage)
     for i in range(slices):
-        topic.where(place == i).write.parquet(f"{stage}/slice={i:05d}")
+        if not move_folder(spark, f"{workdir}/slices/slice={i}", f"{stage}/slice={i}"):
+            continue
         for pr in run_once(run, source):
             if pr.get("numInputRows", 0) > 0:
                 run.slices[pr["batchId"]] = i

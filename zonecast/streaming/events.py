@@ -160,34 +160,41 @@ def decode(
     fields and ``pickup_ts`` (the pickup text as a UTC instant, null when unreadable).
     Works on batch and streaming frames.
 
-    With ``observe`` (an ``Observation`` or a metric name), the job also counts the
-    records read and those whose JSON could not be read, while it runs: no extra pass.
+    With ``observe`` (an ``Observation`` or a metric name), the job also counts the ``records``
+    read, those whose JSON could not be read and those with a pickup time, while it runs: no extra pass.
     Named metrics reach query listeners and a stream's progress (``observedMetrics``)."""
-    # the JSON reader ignores what follows the object and takes a quoted NaN for a number
-    parsed = F.from_json(_object_text(), schema)
+    quoted = [F.col("value").cast("string").rlike(rf'"{f.name}"\s*:\s*"').alias(f"_quoted_{f.name}")
+              for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    parsed = records.select("partition", "offset", *keep, _message(schema).alias("_e"), *quoted)
+    pickup = utc_event_time(F.col("_e.pickup_datetime"))
     if observe is not None:
-        records = records.observe(
+        parsed = parsed.observe(
             observe,
             F.count(F.lit(1)).alias("records"),
-            F.count(F.when(unreadable(records), 1)).alias("unreadable"),
+            F.count(F.when(F.col("_e").isNull(), 1)).alias("unreadable"),
+            F.count(pickup).alias("timed"),
         )
-    quoted = [F.col("value").cast("string").rlike(rf'"{f.name}"\s*:\s*"').alias(f"_quoted_{f.name}")
-              for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    # the JSON reader takes a quoted NaN for a number
     fields = [F.when(~(F.col(f"_quoted_{f.name}")), F.col(f"_e.{f.name}")).alias(f.name) if isinstance(f.dataType, T.DoubleType)
               else F.col(f"_e.{f.name}") for f in schema.fields]
-    return records.select("partition", "offset", *keep, parsed.alias("_e"), *quoted).select(
-        "partition", "offset", *keep, *fields, utc_event_time(F.col("_e.pickup_datetime")).alias("pickup_ts"))
+    return parsed.select("partition", "offset", *keep, *fields, pickup.alias("pickup_ts"))
 
 
-def _object_text() -> Column:
-    """The message if it ends with its object, else null."""
-    text = F.col("value").cast("string")
-    return F.when(text.rlike(r"\}\s*\z"), text)
+def _message(schema: T.StructType | str) -> Column:
+    """The message's object, or null if the message is anything else than one object. The JSON reader
+    ignores what follows an object, so the message is read as a field before another one. That one holds
+    a hash of the message, which is only found if the message ends where its object does."""
+    kind = schema.simpleString() if isinstance(schema, T.StructType) else schema
+    end = F.xxhash64("value")
+    whole = F.from_json(
+        F.concat(F.lit('{"event":'), F.col("value").cast("string"), F.lit(',"end":'), end.cast("string"), F.lit("}")),
+        f"event {kind}, end bigint")
+    return F.when(whole["end"] == end, whole["event"])
 
 
 def unreadable(records: DataFrame) -> Column:
-    """True where the message is not a JSON object at all (malformed or truncated)."""
-    return F.from_json(_object_text(), "map<string,string>").isNull()
+    """True where the message is not a single JSON object (malformed, truncated or followed by more)."""
+    return _message("map<string,string>").isNull()
 
 
 def count_unreadable(records: DataFrame) -> int:

@@ -66,9 +66,10 @@ def new_version(base: str) -> str:
     return f"{base}/v={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version(spark: SparkSession, base: str, marker: str) -> str | None:
+def latest_version(spark: SparkSession, base: str, marker: str, before: str | None = None) -> str | None:
     """The newest ``v=...`` folder below ``base`` that holds ``marker`` (the part a
-    writer saves last), or None. Uses file-system listing only."""
+    writer saves last), or None. With ``before``, only names below ``v=<before>`` count. Uses
+    file-system listing only."""
     jvm = spark.sparkContext._jvm
     jbase = jvm.org.apache.hadoop.fs.Path(base)
     fs = jbase.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -76,7 +77,8 @@ def latest_version(spark: SparkSession, base: str, marker: str) -> str | None:
         return None
     versions = sorted(
         (st.getPath().getName() for st in fs.listStatus(jbase)
-         if st.isDirectory() and st.getPath().getName().startswith("v=")),
+         if st.isDirectory() and st.getPath().getName().startswith("v=")
+         and (before is None or st.getPath().getName() < f"v={before}")),
         reverse=True,
     )
     for name in versions:
@@ -112,6 +114,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a folder of this run's own output its final name below an existing one, so that its files
+    appear there together. False if there is no such folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(source)):
+        return False
+    fs.mkdirs(path(target).getParent())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"{source} could not be renamed to {target}")
+    return True
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that retries and the
     many passes of model training do not replay a long window/join lineage."""
