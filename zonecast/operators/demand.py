@@ -114,9 +114,12 @@ def dense_panel(
     lo, hi = bounds
     types = {f.name: f.dataType for f in counts.schema.fields}
     zones = counts.select(*keys).distinct().repartition(zone_col)
-    axis = F.sequence(ntz_literal(lo), ntz_literal(hi), F.expr(f"INTERVAL {minutes} MINUTES"))
-    grid = zones.select(
-        *keys, F.explode(axis).alias(WINDOW), F.lit(0).cast("long").alias(COUNT),
+    # stretches of 96 buckets first, then their buckets: no array grows with the time span's buckets
+    step, stretch = F.expr(f"INTERVAL {minutes} MINUTES"), F.expr(f"INTERVAL {96 * minutes} MINUTES")
+    starts = zones.select(*keys, F.explode(F.sequence(ntz_literal(lo), ntz_literal(hi), stretch)).alias("_start"))
+    grid = starts.select(
+        *keys, F.explode(F.sequence("_start", F.least(F.col("_start") + stretch - step, ntz_literal(hi)), step)).alias(WINDOW),
+        F.lit(0).cast("long").alias(COUNT),
         *[F.lit(None).cast(types[c]).alias(c) for c in carried],
     )
     cells = counts.select(*keys, WINDOW, F.col(COUNT).cast("long").alias(COUNT), *carried).repartition(zone_col)

@@ -8,7 +8,7 @@ job on the same path sees the data that is there then.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +28,15 @@ class DemandHistory:
     profile: DemandProfile
     start: str | None = None
     end: str | None = None
-    _cache: dict = field(default_factory=dict, repr=False)
+    bookings: DataFrame | None = None  # in place of the data folder's bookings
 
     def __post_init__(self):
         if self.start is None:
             self.start = self.profile.start
         if self.end is None:
             self.end = self.profile.end
+        if self.bookings is None and not self.is_trips:
+            self.bookings = read_bookings(self.spark, self.data_dir)
 
     @property
     def is_trips(self) -> bool:
@@ -47,16 +49,14 @@ class DemandHistory:
     @cached_property
     def dictionary(self) -> DataFrame:
         """Booking zone dictionary, fitted on every booking row."""
-        return zone_dictionary(read_bookings(self.spark, self.data_dir))
+        return zone_dictionary(self.bookings)
 
     @cached_property
     def events(self) -> DataFrame:
         if self.is_trips:
-            from dataclasses import replace
-
             prof = replace(self.profile, start=self.start, end=self.end)
             return D.trip_events_in_range(read_trips(self.spark, self.data_dir), prof)
-        return D.booking_events(read_bookings(self.spark, self.data_dir))
+        return D.booking_events(self.bookings)
 
     @cached_property
     def counts(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """DuckDB statements that state what the export repair and parse jobs return."""
 
+from zonecast.plans.bookings_sql import BOOKING_HISTORY_CTE
 from zonecast.sources.tables import BOOKING_EXPORT_HEADER, BOOKING_FIELDS
 
 # Unicode White_Space plus the ASCII information separators, as Python's str.strip() sees it.
@@ -45,3 +46,13 @@ shaped AS (SELECT * FROM parts WHERE rfc AND len(f) = {len(BOOKING_FIELDS)})
 SELECT line_no, {", ".join(c for c, _ in _COLS)}
 FROM shaped
 WHERE {" AND ".join(g for _, g in _COLS)}"""
+
+# all columns of the forecast from the export but the prediction and the rank
+BOOKING_EXPORT_FEATURES = f"WITH ride_bookings AS ({BOOKING_LINE_PARSE}), {BOOKING_HISTORY_CTE}" + """
+SELECT h.zone_name, d.zone_id, (SELECT as_of FROM t) AS as_of,
+       CAST(max(trip_count) FILTER (WHERE rn = 1) AS DOUBLE) AS lag_1,
+       CAST(max(trip_count) FILTER (WHERE rn = 2) AS DOUBLE) AS lag_2,
+       avg(trip_count) FILTER (WHERE rn <= 4) AS rolling_mean_4
+FROM hist h JOIN dictionary d USING (zone_name)
+WHERE h.n >= 4
+GROUP BY h.zone_name, d.zone_id"""

@@ -22,6 +22,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonecast.functions.timefn import ntz_literal
 from zonecast.operators import features as FT
 from zonecast.operators import model as M
 from zonecast.plans.demand import DemandHistory, booking_history, trip_history
@@ -57,9 +58,9 @@ FEATURE_CODE = 2
 
 
 def train(history: DemandHistory, features: tuple[str, ...] | None = None, save: bool = True,
-          partitions: int | None = None) -> SavedModel:
+          partitions: int | None = None, path: str | None = None) -> SavedModel:
     """Fit the profile's model on the training side of the time split, score the test
-    side, and (by default) save model, dictionary and report. The feature table
+    side, and (by default) save model, dictionary and report, in a new version or at ``path``. The feature table
     lies in the shared checkpoint folder, so the many training passes read a short
     lineage and survive executor loss. They run in ``partitions`` tasks, by default in those of
     the feature table, whose number adaptive execution has fitted to its size."""
@@ -87,7 +88,7 @@ def train(history: DemandHistory, features: tuple[str, ...] | None = None, save:
         [(sizes["train_rows"], sizes["test_rows"], sizes["cutoff"], metrics["mae"], metrics["rmse"])],
         "train_rows long, test_rows long, cutoff timestamp_ntz, mae double, rmse double",
     )
-    path = new_version(model_path(spark, history, features))
+    path = path or new_version(model_path(spark, history, features))
     dictionary = None if history.is_trips else history.dictionary
     if save:
         model.save(f"{path}/model")
@@ -125,6 +126,11 @@ def booking_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.dictionary
 
 
+#: Sizes that the trip model is chosen from (trees, depth), and the days they are compared on.
+CANDIDATES = ((80, 4), (100, 5))
+VALIDATION_DAYS = 3
+
+
 # ----------------------------------------------------------------------------- jobs
 
 
@@ -139,6 +145,49 @@ def booking_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(booking_history(spark, data_dir)).report
 
 
+def selected_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """The latest model that :func:`trip_model_selection` has saved for these trips."""
+    base = f"{model_path(spark, trip_history(spark, data_dir), TRIPS.features)}-selected"
+    path = latest_version(spark, base, "validation")
+    return PipelineModel.load(f"{path}/model") if path else None
+
+
+def trip_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the trip model's size on the last days before the test period, and save the better model.
+
+    Each candidate is fitted on the training rows before a validation day's midnight and predicts that
+    day's rows, so no model sees a later row than those it is judged on, and none sees a test row.
+    The candidate with the lowest mean error, on a tie the one with fewer trees, is fitted on all
+    training rows and saved apart from the standard model. Without training rows there are no rows and
+    no model."""
+    history = trip_history(spark, data_dir)
+    features, window = TRIPS.features, F.col("pickup_window")
+    rows = M.with_features_cast(history.features.where(FT.is_train(history.cutoff)), features)
+    sizes = dict(rows.groupBy(F.to_date(window)).count().collect())  # one number for each day
+    found = []
+    for trees, depth in CANDIDATES:
+        for day in sorted(sizes)[-VALIDATION_DAYS:]:
+            fitted = sum(n for d, n in sizes.items() if d < day)
+            errors = {"mae": None, "rmse": None}
+            if fitted:
+                model = M.fit(rows.where(window < ntz_literal(f"{day} 00:00:00")), features, trees, depth, TRIPS.learning_rate)
+                errors = FT.error_metrics(M.predict(model, rows.where(F.to_date(window) == F.lit(day))), "target", M.PREDICTION).first()
+            found.append((trees, depth, day, fitted, sizes[day], errors["mae"], errors["rmse"]))
+    table = spark.createDataFrame(found, "trees int, depth int, valid_day date, train_rows long, valid_rows long, mae double, rmse double")
+    if not found:
+        return table
+
+    def mean_error(candidate: tuple[int, int]) -> tuple[float, int]:
+        errors = [r[5] for r in found if r[:2] == candidate and r[5] is not None]
+        return sum(errors) / len(errors) if errors else 0.0, candidate[0]
+
+    trees, depth = min(CANDIDATES, key=mean_error)
+    path = new_version(f"{model_path(spark, history, features)}-selected")
+    M.fit(rows, features, trees, depth, TRIPS.learning_rate).save(f"{path}/model")
+    table.write.parquet(f"{path}/validation")
+    return table
+
+
 def _holdout(history: DemandHistory) -> DataFrame:
     saved = load_or_train(history)
     test = history.features.where(~FT.is_train(history.cutoff))

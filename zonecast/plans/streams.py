@@ -16,7 +16,7 @@ from zonecast.profiles import BOOKINGS, TRIPS, DemandProfile
 from zonecast.sources.tables import read_bookings, read_table, read_trips
 from zonecast.streaming import counts as C
 from zonecast.streaming import events as E
-from zonecast.workspace import fingerprint, fresh_path, job_path, new_version
+from zonecast.workspace import fingerprint, fresh_path, job_path, move_folder, new_version
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +27,17 @@ def _publish(spark: SparkSession, events: DataFrame, profile: DemandProfile, dat
     base = job_path(spark, "topics", profile.topic, fingerprint(data_dir))
     sink = sink or E.TopicSink(topic=profile.topic, folder=new_version(base))
     published = E.publish(events, sink)
-    log.info("published %d %s events to %s", published, profile.name, sink.folder or sink.topic)
-    report = spark.createDataFrame([(sink.folder or sink.topic, published)], "destination string, events long")
-    report.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(f"{base}-published")
+    _store_published(spark, data_dir, profile, sink.folder or sink.topic, published)
     return E.with_value(events.drop("_order", "_seq"))
 
 
+def _store_published(spark: SparkSession, data_dir: str, profile: DemandProfile, destination: str, published: int) -> None:
+    log.info("published %d %s events to %s", published, profile.name, destination)
+    report = spark.createDataFrame([(destination, published)], "destination string, events long")
+    report.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(
+        f"{job_path(spark, 'topics', profile.topic, fingerprint(data_dir))}-published")
+
+
 def published_counts(spark: SparkSession, data_dir: str, profile: DemandProfile) -> DataFrame:
     """``destination``, number of ``events`` and ``published_at`` of every publishing run."""
     return spark.read.parquet(f"{job_path(spark, 'topics', profile.topic, fingerprint(data_dir))}-published")
@@ -108,3 +113,26 @@ def trip_stream_late_rows(spark: SparkSession, data_dir: str, slices: int = 8) -
 
 def booking_stream_late_rows(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
     return C.late_rows(_replay(spark, data_dir, BOOKINGS, slices))
+
+
+def trip_publish_and_count(spark: SparkSession, data_dir: str, portions: int = 4, broker: str | None = None) -> DataFrame:
+    """Publish all trips in ``portions`` while a stream counts them per 5-minute window and zone.
+
+    Each portion holds a later stretch of pickup times. Once it has arrived whole, the stream takes it up from
+    where it stopped: of a portion still being written it might see late times first and then drop
+    the earlier ones as late. With ``broker``, an address, the events go through the trip topic there,
+    which should be empty; else through a folder that grows by one portion after the other."""
+    events = E.trip_events(read_trips(spark, data_dir))
+    workdir = fresh_path(spark, "streams", "published-trips")
+    run = C.StreamRun(spark, TRIPS, workdir)
+    topic = f"{workdir}/topic"
+    source = C.TopicSource(topic=TRIPS.topic, bootstrap_servers=broker) if broker else C.TopicSource(folder=topic, lines=True)
+    published = 0
+    for number, portion in enumerate(E.in_portions(events, portions)):
+        written = f"{workdir}/outbox/{number}"
+        published += E.publish(portion, E.TopicSink(TRIPS.topic, broker, None if broker else written))
+        if not broker:
+            move_folder(spark, written, f"{topic}/{number}")
+        C.run_once(run, source)
+    _store_published(spark, data_dir, TRIPS, TRIPS.topic if broker else topic, published)
+    return run.counts()

@@ -132,3 +132,31 @@ FROM e"""
 
 
 BOOKING_EVENT_PUBLISH = _booking_publish()
+
+TRIP_PUBLISH_AND_COUNT = """
+SELECT CAST(time_bucket(INTERVAL 5 MINUTE, tpep_pickup_datetime) AS TIMESTAMPTZ) AS window_start,
+       CAST(time_bucket(INTERVAL 5 MINUTE, tpep_pickup_datetime) + INTERVAL 5 MINUTE AS TIMESTAMPTZ) AS window_end,
+       PULocationID AS pickup_zone_id, count(*) AS trip_count
+FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+# all columns of the live forecast but the prediction
+TRIP_LIVE_FEATURES = f"""
+WITH decoded AS ({TRIP_EVENT_DECODE}),
+cells AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, pickup_ts) AS start, pickup_zone_id AS zone_id, count(*) AS n
+  FROM decoded WHERE pickup_ts IS NOT NULL AND pickup_zone_id IS NOT NULL GROUP BY 1, 2
+),
+closed AS (
+  SELECT max(start) AS as_of FROM cells
+  WHERE start + INTERVAL 15 MINUTE <= (SELECT max(pickup_ts) FROM decoded) - INTERVAL 10 MINUTE
+),
+latest AS (
+  SELECT as_of, zone_id, n, row_number() OVER (PARTITION BY zone_id ORDER BY start DESC) AS place
+  FROM cells, closed WHERE start <= as_of
+)
+SELECT as_of, zone_id, nullif(any_value(Zone), 'N/A') AS Zone, nullif(any_value(Borough), 'N/A') AS Borough,
+       CAST(max(n) FILTER (WHERE place = 1) AS DOUBLE) AS lag_1, CAST(max(n) FILTER (WHERE place = 2) AS DOUBLE) AS lag_2,
+       avg(n) FILTER (WHERE place <= 4) AS rolling_mean_4
+FROM latest LEFT JOIN taxi_zones ON LocationID = zone_id
+GROUP BY as_of, zone_id HAVING max(place) >= 4"""

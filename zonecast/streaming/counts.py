@@ -16,7 +16,6 @@ checkpoint in between, which is how late arrivals become visible and are dropped
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +25,8 @@ from pyspark.sql import types as T
 from zonecast.profiles import DemandProfile, TRIPS
 from zonecast.sources.tables import TOPIC_SCHEMA
 from zonecast.streaming.events import BOOKING_EVENT_SCHEMA, TRIP_EVENT_SCHEMA, decode
-from zonecast.workspace import is_folder, latest_version, move_folder
+from zonecast.streaming.snapshots import since_snapshot, store_snapshot
+from zonecast.workspace import is_folder, move_folder
 
 
 def event_schema(profile: DemandProfile):
@@ -129,14 +129,7 @@ class StreamRun:
         """Result table: the latest running count of every key (upsert, never a sum), as it was
         ``before`` a batch if one is given. Reads the latest snapshot and the changes since."""
         p = self.profile
-        changes = self.changelog()
-        if before is not None:
-            changes = changes.where(F.col("batch_id") < before)
-        snapshot = latest_version(self.spark, self._snapshots, "_SUCCESS", None if before is None else f"{before:012d}")
-        if snapshot:
-            stored = self.spark.read.parquet(snapshot)
-            upto = int(snapshot.rsplit("=", 1)[1].split("-")[0])
-            changes = changes.where(F.col("batch_id") > upto).unionByName(stored.withColumn("batch_id", F.lit(upto).cast("long")))
+        changes = since_snapshot(self.changelog(), self._snapshots, before)
         latest = changes.groupBy("window_start", p.stream_zone_col).agg(
             F.max_by(F.struct("window_end", p.stream_count_col), "batch_id").alias("_v")
         )
@@ -148,7 +141,7 @@ class StreamRun:
 
     def store_snapshot(self, batch_id: int) -> None:
         """Store the result table as it is after a batch."""
-        self.counts(batch_id + 1).write.parquet(f"{self._snapshots}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        store_snapshot(self.counts(batch_id + 1), self._snapshots, batch_id)
 
     def reports(self) -> DataFrame:
         """One row per finished run that read records: its ``first_batch``, how many ``records`` it read, how

@@ -9,6 +9,7 @@ field only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.functions.text import date_and_clock
-from zonecast.functions.timefn import utc_event_time, wire_text
+from zonecast.functions.timefn import micros_to_ntz, ntz_micros, utc_event_time, wire_text
 
 TRIP_EVENT_SCHEMA = T.StructType([
     T.StructField("pickup_datetime", T.StringType()),
@@ -116,6 +117,17 @@ def _send_order() -> list[Column]:
     return [F.col("_order").asc_nulls_last(), F.col("_seq").asc()]
 
 
+def in_portions(events: DataFrame, portions: int) -> Iterator[DataFrame]:
+    """The events in about equal portions, each later than the one before; those without a time come last."""
+    time, cuts = F.col("_order"), []
+    if portions > 1:
+        shares = [k / portions for k in range(1, portions)]
+        cuts = sorted(set(events.agg(F.percentile_approx(ntz_micros(time), shares)).first()[0] or []))
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        inside = F.lit(True) if low is None else time >= micros_to_ntz(F.lit(low))
+        yield events.where(inside | time.isNull() if high is None else inside & (time < micros_to_ntz(F.lit(high))))
+
+
 @dataclass(frozen=True)
 class TopicSink:
     """Where published events go: a broker topic, or a folder of JSON lines offline."""
