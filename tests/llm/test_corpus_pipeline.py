@@ -50,3 +50,24 @@ def test_each_row_is_mixed_and_placed_by_itself(spark, doc_id):
     placed = pipeline.shard(spark, docs, "").collect()
     assert sorted(r["note"] for r in placed) == sorted(n for *_, n in rows)
     assert len({(r["shard"], r["slot"]) for r in placed}) == len(rows)
+
+
+def test_all_stages_in_a_row(spark, tmp_path):
+    """Rows from files, with columns that stages use names of. The last stage replaces ``shard``."""
+    texts = [prose(i) + " blorpish" * (i % 5 == 0) for i in range(150)]
+    rows = [(i, t, f"s{i % 2}", "kept", i, i) for i, t in enumerate(texts)]
+    rows += [(500, texts[1], "s0", "copy", 0, 0), (501, f"{prose(7)} {prose(999, 20)}", "s1", "leak", 0, 0)]
+    spark.createDataFrame(rows, DOCS + ", shard int, row int").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(150)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(999, 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    out = pipeline.run(spark, str(tmp_path))
+    found = out.collect()
+    assert out.columns == ["doc_id", "text", "source", "note", "row", "shard", "slot"]
+    assert {r.note for r in found} == {"kept"} and not any("blorpish" in r.text for r in found)
+    assert all(r.row == r.doc_id for r in found) and len({(r.shard, r.slot) for r in found}) == len(found) > 90
+
+
+def test_no_documents(spark, tmp_path):
+    for name, columns in (("documents", DOCS), ("labels", "doc_id long, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert pipeline.run(spark, str(tmp_path)).count() == 0
