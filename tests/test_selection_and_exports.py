@@ -14,7 +14,6 @@ from tests.oracle import assert_matches, duck
 from zonecast.operators import features as FT
 from zonecast.plans import exports_sql, forecast, models
 from zonecast.plans.demand import trip_history
-from zonecast.profiles import TRIPS
 from zonecast.workspace import fingerprint, job_path
 
 LINE_TYPES = pa.schema([("line_no", pa.int64()), ("line", pa.string())])

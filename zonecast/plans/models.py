@@ -28,7 +28,7 @@ from zonecast.operators import model as M
 from zonecast.plans.demand import DemandHistory, booking_history, trip_history
 from zonecast.profiles import BOOKINGS, TRIPS
 from zonecast.sources.tables import table_path
-from zonecast.workspace import cut_lineage, fingerprint, job_path, latest_version, new_version, path_signature
+from zonecast.workspace import fingerprint, job_path, latest_version, new_version, path_signature
 
 
 @dataclass
