@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -32,8 +32,7 @@ STEMS = (4, 5, 6, 7)
 #: Different words whose terms a task remembers.
 REMEMBERED = 1 << 17
 NEIGHBOURS = 25
-#: Votes of the average example that every score starts from. An example of cosine c has
-#: c**2 / (1.05 - c) votes: a few hundredths when it's far away, 20 when it's the same vector.
+#: Votes of the average example that every score starts from.
 PRIOR = 1.0
 THRESHOLD = 0.7
 
@@ -48,11 +47,16 @@ def terms_of(word: str) -> list[str]:
 class Example:
     """All labelled documents with one vector: how many, how many toxic, one of their ids."""
 
-    terms: tuple[int, ...]
-    weights: tuple[float, ...]
+    terms: Sequence[int]
+    weights: Sequence[float]
     rows: int
     toxic: int
-    doc_id: int | None
+    doc_id: int
+
+
+def votes(cosine: float) -> float:
+    """How much an example counts: a few hundredths when it's far away, 20 when it's the same vector."""
+    return cosine ** 2 / (1.05 - min(cosine, 1.0))
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -69,13 +73,13 @@ class ExampleIndex:
     BLOCK, FIRST = 64, 8
 
     def __init__(self, examples: list[Example], terms: int):
-        self.examples = sorted(examples, key=lambda e: (e.terms, e.weights))
-        self.rows = np.array([e.rows for e in self.examples], dtype=np.int64)
-        self.blocks = -(-len(self.examples) // self.BLOCK)
-        term = np.array([t for e in self.examples for t in e.terms], dtype=np.int64)
+        examples = sorted(examples, key=lambda e: (np.asarray(e.terms, ">i4").tobytes(), np.asarray(e.weights, ">f8").tobytes()))
+        self.rows, self.toxic, self.ids = (np.array([getattr(e, c) for e in examples], dtype=np.int64) for c in ("rows", "toxic", "doc_id"))
+        self.blocks = -(-len(examples) // self.BLOCK)
+        term = np.concatenate([np.empty(0, np.int64), *(e.terms for e in examples)]).astype(np.int64)
         order = np.argsort(term, kind="stable")
-        self.example = np.repeat(np.arange(len(self.examples)), [len(e.terms) for e in self.examples])[order]
-        self.weight = np.array([w for e in self.examples for w in e.weights], dtype=float)[order]
+        self.example = np.repeat(np.arange(len(examples)), [len(e.terms) for e in examples])[order]
+        self.weight = np.concatenate([np.empty(0), *(e.weights for e in examples)])[order]
         piece = term[order] * self.blocks + self.example // self.BLOCK
         self.start = np.flatnonzero(np.diff(piece, prepend=-1))
         self.size = np.diff(self.start, append=len(piece))
@@ -83,8 +87,9 @@ class ExampleIndex:
         self.highest = np.maximum.reduceat(self.weight, self.start) if len(piece) else self.weight
         self.pieces = np.searchsorted(piece[self.start], np.arange(terms + 1) * self.blocks)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, Example]]:
-        """The examples of highest cosine above 0, nearest first, until they stand for ``k`` rows."""
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
+        """Cosines and places of the nearest examples of a cosine above 0, nearest first, until they
+        stand for ``k`` rows."""
         sizes = self.pieces[terms + 1] - self.pieces[terms]
         pieces, weights = _ranges(self.pieces[terms], sizes), np.repeat(weights, sizes)
         bounds = np.bincount(self.block[pieces], weights * self.highest[pieces], self.blocks)
@@ -105,7 +110,7 @@ class ExampleIndex:
             found, cosines = found[order], cosines[order]
             if self.rows[found].sum() >= k:
                 worst = cosines[-1]
-        return [(float(c), self.examples[i]) for i, c in zip(found, cosines)]
+        return list(zip(cosines.tolist(), found.tolist()))
 
 
 def _telling_terms(docs: DataFrame, labelled: DataFrame) -> list[str]:
@@ -167,8 +172,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, most_examples: int = MOS
     repeated labels of an id count as toxic if one is, null labels don't count. Terms are chosen
     on the sample, document frequencies cover all of ``docs``. A text without any chosen term, an
     empty or null one included, has no neighbours; it scores as the examples without any do.
-    Without labels of both kinds every score is the average label, or 0.5 without labels. Ids
-    play no part in a score. Other columns are ignored."""
+    Without labels of both kinds every score is the average label, or 0.5 without labels. A
+    labelled document has no vote on itself, so its score doesn't tell its own label. Other columns are ignored."""
     docs = docs.select("doc_id", "text")
     labelled = cut_lineage(
         labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("long")).alias("toxic"))
@@ -184,29 +189,38 @@ def score_documents(docs: DataFrame, labels: DataFrame, most_examples: int = MOS
         return weights / np.sqrt((weights ** 2).sum())
 
     groups = (counted.join(F.broadcast(labelled), "doc_id").groupBy("terms", "counts")
-              .agg(F.count(F.lit(1)).alias("rows"), F.sum("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")).collect())
-    rows, toxic = (sum(g[c] for g in groups) for c in ("rows", "toxic"))
-    average = toxic / rows if rows else 0.5
-    plain = next((g for g in groups if not g["terms"]), None)
-    no_term = (plain["toxic"] + PRIOR * average) / (plain["rows"] + PRIOR) if plain else average
-    index = ExampleIndex([Example(tuple(g["terms"]), tuple(unit(g["terms"], g["counts"])), g["rows"], g["toxic"], g["doc_id"])
-                          for g in groups if g["terms"]], len(terms))
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")).toArrow())
+    rows, toxic, ids = (groups.column(c).to_pylist() for c in ("rows", "toxic", "doc_id"))
+    average = sum(toxic) / sum(rows) if rows else 0.5
+    examples, no_term = [], (0, 0)
+    for i, (found, counts) in enumerate(zip(groups.column("terms"), groups.column("counts"))):
+        if len(found):
+            found = found.values.to_numpy()
+            examples.append(Example(found, unit(found, counts.values.to_numpy()), rows[i], toxic[i], ids[i]))
+        else:
+            no_term = rows[i], toxic[i]
+    index = ExampleIndex(examples, len(terms))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, evidence = [], []
-            for found, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-                near = index.nearest(np.array(found), unit(found, counts), neighbours) if found else []
-                votes = [(e.rows * c ** 2 / (1.05 - min(c, 1.0)), e) for c, e in near]
-                weight = sum(v for v, _ in votes)
-                scores.append((sum(v * e.toxic / e.rows for v, e in votes) + PRIOR * average) / (weight + PRIOR) if near else no_term)
-                evidence.append([{"doc_id": e.doc_id, "cosine": c, "toxic_share": e.toxic / e.rows} for c, e in near[:3]])
+            for doc_id, found, counts, own in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "terms", "counts", "toxic"))):
+                labelled_rows = int(own is not None)
+                near = index.nearest(np.array(found), unit(found, counts), neighbours + labelled_rows) if found else []
+                if near:
+                    weight = sum(votes(c) * index.rows[i] for c, i in near) - votes(1.0) * labelled_rows
+                    against = sum(votes(c) * index.toxic[i] for c, i in near) - votes(1.0) * (own or 0)
+                else:
+                    weight, against = no_term[0] - labelled_rows * (not found), no_term[1] - (own or 0) * (not found)
+                scores.append(min(max((against + PRIOR * average) / (weight + PRIOR), 0.0), 1.0))
+                others = [(c, i) for c, i in near if index.rows[i] > 1 or index.ids[i] != doc_id]
+                evidence.append([{"doc_id": index.ids[i], "cosine": c, "toxic_share": index.toxic[i] / index.rows[i]} for c, i in others[:3]])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.struct(
                     [("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic_share", pa.float64())])))],
                 ["doc_id", "score", "evidence"])
 
-    return counted.mapInArrow(
+    return counted.join(F.broadcast(labelled), "doc_id", "left").mapInArrow(
         vote, "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, toxic_share: double>>")
 
 
