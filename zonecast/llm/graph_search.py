@@ -147,11 +147,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: i
         sound(vectors).dropDuplicates(["vec_id", "vector"]).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
         .groupBy("length", "vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("first", F.col("ids")[0]))
     shards = points.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / shard_vectors).cast("int").alias("shards"))
+    # one number for all shards; a partition for each, so that they are built side by side
+    tasks = 2 * (shards.agg(F.sum("shards")).first()[0] or 1)
     indexed = cut_lineage(
-        points.join(shards, "length").withColumn("shard", F.pmod(F.xxhash64("vector"), "shards").cast("int")).groupBy("length", "shard")
+        points.join(shards, "length").withColumn("shard", F.pmod(F.xxhash64("vector"), "shards").cast("int"))
+        .repartition(tasks, "length", "shard").groupBy("length", "shard")
         .applyInPandas(_index_shard, "length int, vector array<double>, ids array<long>, first long, shards int, shard int, row int, links array<int>, start boolean"))
 
-    asked = sound(queries)
+    asked = sound(queries).dropDuplicates(["vec_id", "vector"])
     blocks = -(-asked.count() // QUERY_BLOCK)
     asked = (asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(blocks, 1))).cast("int")).join(shards, "length")
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))))
@@ -160,6 +163,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: i
     found = (indexed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1)))).groupBy(*keys)
              .cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double"))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # an id with several vectors is one neighbour, at its best
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
