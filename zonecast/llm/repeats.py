@@ -3,8 +3,10 @@
 Every start of a 400-byte string belongs to a run: the neighbouring starts whose strings have
 the same lowest hash of a shorter stretch in them. Runs depend on content alone, so inside a repeated passage they
 are the same wherever it stands. Equal runs settle whole stretches with one comparison. Only
-where a passage begins or ends do runs differ although they share their lowest hash; there each
-string is compared by itself. Strings are compared by 64-bit hashes."""
+where a passage begins or ends do runs differ although they share their lowest hash; these are cut
+into finer runs, by the hash of a longer stretch, and compared again. At last the stretch is the whole string.
+Most hashes occur once in the corpus. Their runs can't repeat anything and go before any is compared.
+Strings are compared by 64-bit hashes."""
 
 from __future__ import annotations
 
@@ -20,6 +22,8 @@ from zonecast.llm.stored import stored
 #: A run is named by the lowest hash of this many bytes. Long ones are rarely shared by chance, so few
 #: strings need a comparison of their own; short ones make fewer runs.
 PASSAGE_BYTES, ANCHOR_BYTES = 400, 240
+#: Finer runs are named by a stretch this share of the way from the first one's length to the whole string's.
+FINER = 7 / 8
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -71,22 +75,31 @@ def _loops(anchors: np.ndarray, width: int, lowest: np.ndarray, first: np.ndarra
     return loops
 
 
-def runs_of(text: bytes, passage: int, anchor: int) -> list[np.ndarray]:
+def runs_of(text: bytes, passage: int, anchor: int, among: list[dict] | None = None) -> list[np.ndarray]:
     """First start, number of starts, lowest hash and content hash of each run, whether some of its
-    strings occur in it twice, and whether all do, as in a text that repeats one short line."""
+    strings occur in it twice, whether all do, as in a text that repeats one short line, and whether it is settled.
+    With ``among``, ranges of starts and whether each is settled, only runs in these, cut at their ends."""
     hashes = ByteHashes(text)
     anchors = hashes.windows(anchor)
     lowest = _sliding_minimum(anchors, passage - anchor + 1)
-    first = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
+    part = np.zeros(len(lowest), dtype=np.int64)
+    for i, r in enumerate(among or ()):
+        part[r["first"]:r["first"] + r["starts"]] = 2 * i + 1 + r["settled"]
+    first = np.flatnonzero(np.r_[True, (lowest[1:] != lowest[:-1]) | (part[1:] != part[:-1])])
     last = np.r_[first[1:], len(lowest)]
+    if among is not None:
+        first, last = first[part[first] > 0], last[part[first] > 0]
     key = hashes.of(first, last - 1 + passage) + (last - first).astype(np.uint64)
+    if anchor == passage:
+        key = lowest[first]
     loops = _loops(anchors, passage - anchor + 1, lowest[first], first, last - 1)
     whole = np.zeros(len(first), dtype=bool)
     for i in np.flatnonzero(loops):
         starts = np.arange(first[i], last[i])
         _, count = np.unique(hashes.of(starts, starts + passage), return_counts=True)
         loops[i], whole[i] = (count > 1).any(), (count > 1).all()
-    return [first, last - first, lowest[first].view(np.int64), key.view(np.int64), loops & ~whole, whole]
+    settled = (part[first] > 0) & (part[first] % 2 == 0)
+    return [first, last - first, lowest[first].view(np.int64), key.view(np.int64), loops & ~whole, whole, settled]
 
 
 def _batch(columns: list[str], parts: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -116,41 +129,37 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES, anchor: int =
         "digest", F.xxhash64("bytes"))
     long_texts = texts.where(F.octet_length("bytes") >= passage).select(F.coalesce("doc_id", F.lit(-1)).alias("at"), "digest", "bytes")
 
-    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for at, digest, text in zip(*(batch.column(c).to_pylist() for c in ("at", "digest", "bytes"))):
-                found = runs_of(text, passage, anchor)
-                parts.append([np.full(len(found[0]), at), np.full(len(found[0]), digest), *found])
-            yield from _batch(["at", "digest", "first", "starts", "lowest", "run", "loops", "inside"], parts)
-
-    runs = stored(long_texts.mapInArrow(
-        find_runs, "at long, digest long, first long, starts long, lowest long, run long, loops boolean, inside boolean"), "runs")
-    kinds = stored(runs.groupBy("lowest", "run").agg(
-        ((F.count(F.lit(1)) > 1) | F.max("inside")).alias("settled"), F.max("loops").alias("loops"), F.min(F.struct("at", "digest", "first", "starts")).alias("one")), "run-kinds")
-    whole = runs.join(kinds.where("settled").select("lowest", "run"), ["lowest", "run"], "left_semi").select("digest", "first", "starts")
-
-    # runs that differ but share their lowest hash, or meet it twice: compare string by string, from one copy of each
-    mixed = kinds.groupBy("lowest").agg(F.count(F.lit(1)).alias("kinds"), F.max("loops").alias("loops"), F.min("settled").alias("settled")).where(
-        "not settled and (kinds > 1 or loops)")
-    asked = kinds.join(mixed, "lowest", "left_semi").groupBy("one.at", "one.digest").agg(
-        F.collect_list(F.struct("one.first", "one.starts", "settled")).alias("runs"))
-
-    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for digest, text, found in zip(*(batch.column(c).to_pylist() for c in ("digest", "bytes", "runs"))):
-                strings = ByteHashes(text).windows(passage).view(np.int64)
-                for run in found:
-                    first = np.arange(run["first"], run["first"] + run["starts"])
-                    parts.append([np.full(len(first), digest), first, np.full(len(first), run["settled"]), strings[first]])
-            yield from _batch(["digest", "first", "settled", "string"], parts)
-
-    strings = stored(long_texts.join(asked, ["at", "digest"]).select("digest", "bytes", "runs").mapInArrow(
-        hash_strings, "digest long, first long, settled boolean, string long"), "strings")
-    twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    edges = strings.where("not settled").join(twice, "string", "left_semi").select("digest", "first", F.lit(1).cast("long").alias("starts"))
-    covered = whole.union(edges).distinct().groupBy(F.col("digest").alias("of")).agg(F.collect_list(F.struct("first", "starts")).alias("starts"))
+    def compare(texts: DataFrame, anchor: int) -> tuple[DataFrame, DataFrame]:
+        """Ranges of starts whose strings all repeat, and those to cut finer, from one copy of each."""
+        def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                parts = []
+                for at, digest, text, among in zip(*(batch.column(c).to_pylist() for c in ("at", "digest", "bytes", "among"))):
+                    found = runs_of(text, passage, anchor, among)
+                    parts.append([np.full(len(found[0]), at), np.full(len(found[0]), digest), *found])
+                yield from _batch(["at", "digest", "first", "starts", "lowest", "run", "loops", "inside", "settled"], parts)
+
+        runs = stored(texts.select("at", "digest", "bytes", "among").mapInArrow(
+            find_runs, "at long, digest long, first long, starts long, lowest long, run long, loops boolean, inside boolean, settled boolean"), "runs")
+        shared = stored(runs.groupBy("lowest").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("loops") | F.col("inside")).alias("inner"))
+                        .where("n > 1 or inner").select("lowest"), "shared")
+        runs = stored(runs.join(shared, "lowest", "left_semi"), "shared-runs")
+        kinds = stored(runs.groupBy("lowest", "run").agg(
+            ((F.count(F.lit(1)) > 1) | F.max("inside") | F.max("settled")).alias("settled"), F.max("loops").alias("loops"),
+            F.min(F.struct("at", "digest", "first", "starts")).alias("one")), "run-kinds")
+        repeated = runs.where("not settled").join(kinds.where("settled").select("lowest", "run"), ["lowest", "run"], "left_semi")
+        mixed = kinds.groupBy("lowest").agg(F.count(F.lit(1)).alias("kinds"), F.max("loops").alias("loops"), F.min("settled").alias("settled")).where(
+            "not settled and (kinds > 1 or loops)")
+        unclear = stored(kinds.join(mixed, "lowest", "left_semi").groupBy("one.at", "one.digest").agg(
+            F.collect_list(F.struct("one.first", "one.starts", "settled")).alias("among")), "unclear")
+        return repeated.select("digest", "first", "starts"), unclear
+
+    no_ranges = F.lit(None).cast("array<struct<first: long, starts: long, settled: boolean>>")
+    covered, unclear = compare(long_texts.withColumn("among", no_ranges), anchor)
+    for finer in (anchor + int((passage - anchor) * FINER), passage):
+        repeated, unclear = compare(long_texts.join(unclear, ["at", "digest"]), finer)
+        covered = covered.union(repeated)
+    covered = stored(covered.distinct().groupBy(F.col("digest").alias("of")).agg(F.collect_list(F.struct("first", "starts")).alias("starts")), "covered")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
