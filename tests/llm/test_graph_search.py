@@ -39,3 +39,10 @@ def test_few_and_no_vectors(spark):
     got = nearest_vectors(table, table.where("vec_id = 20")).orderBy("rank").collect()
     assert [(r["rank"], r["vec_id"], r["score"]) for r in got] == [(1, 21, 0.5), (2, 22, 0.5)]
     assert nearest_vectors(table.limit(0), table.limit(0)).collect() == []
+
+
+def test_repeated_queries_name_each_neighbour_once(spark):
+    table = spark.createDataFrame([(20, [1.0, 0.0], "", ""), (21, [0.5, 0.5], "", ""), (21, [0.8, 0.5], "", ""), (22, [0.5, 0.5], "", "")], SCHEMA)
+    asked = table.where("vec_id = 20")
+    got = nearest_vectors(table, asked.union(asked)).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in got] == [(1, 21), (2, 22)]

@@ -40,5 +40,17 @@ def test_removed_bytes_equal_those_of_a_full_count(spark):
         assert (sum(s["end"] - s["first"] for s in r["removed"]), bytes(r["kept"]), len(r["removed"])) == (removed, kept, spans), texts[i]
 
 
+def test_passages_of_the_usual_length(spark):
+    """Parts of one made-up passage, just long enough to repeat or just too short, between random letters."""
+    rng = random.Random(5)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = prose(1200)
+    texts = [prose(rng.randrange(300)) + passage[a:a + n] + prose(rng.randrange(300))
+             for n in (399, 400, 401, 420, 700) for a in (0, 130, 390, 500)] + ["line of text " * 90, prose(900)]
+    got = {r["doc_id"]: r for r in remove_repeats(spark.createDataFrame([(i, t, "b", "d", "s") for i, t in enumerate(texts)], DOCS)).collect()}
+    for i, (removed, kept, spans) in enumerate(plain([t.encode() for t in texts], 400)):
+        assert (sum(s["end"] - s["first"] for s in got[i]["removed"]), bytes(got[i]["kept"]), len(got[i]["removed"])) == (removed, kept, spans)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], DOCS)).collect() == []

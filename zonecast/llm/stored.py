@@ -10,4 +10,4 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     lineage as a checkpoint does, at a fraction of the disk for long tables of numbers."""
     path = fresh_path(table.sparkSession, "corpus", name)
     table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
