@@ -27,15 +27,15 @@ COUNT = "trip_count"
 
 
 def trip_events_in_range(trips: DataFrame, profile: DemandProfile) -> DataFrame:
-    """Trips whose pickup lies in the profile's half-open range, with a non-null zone.
+    """Trips whose time (pickup, or drop-off for arrivals) lies in the profile's half-open range, with a non-null zone.
     The range compares the stored column with folded literals, so it reaches the scan."""
-    ts = F.col("tpep_pickup_datetime")
-    cond = F.col("PULocationID").isNotNull() & ts.isNotNull()
+    ts, zone = F.col(profile.trip_time), F.col(profile.trip_zone)
+    cond = zone.isNotNull() & ts.isNotNull()
     if profile.start is not None:
         cond = cond & (ts >= ntz_literal(profile.start))
     if profile.end is not None:
         cond = cond & (ts < ntz_literal(profile.end))
-    return trips.where(cond).select(ts.alias("event_time"), F.col("PULocationID").alias("zone_id"))
+    return trips.where(cond).select(ts.alias("event_time"), zone.alias("zone_id"))
 
 
 def booking_pickup_times(bookings: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from zonecast.workspace import cut_lineage
 
@@ -42,6 +46,27 @@ def ordinal_index(values: DataFrame, col: str, index_col: str) -> DataFrame:
     return indexed
 
 
+@F.pandas_udf(StringType())
+def _composed_lower(names: pd.Series) -> pd.Series:
+    return names.map(lambda name: unicodedata.normalize("NFC", name).lower())
+
+
+def _plain_name(name: Column) -> Column:
+    """The name in composed Unicode form and lower case, with single spaces and none around it."""
+    return F.trim(F.regexp_replace(_composed_lower(name), r"\p{IsWhite_Space}+", " "))
+
+
+def zone_aliases(bookings: DataFrame) -> DataFrame:
+    """Every ``spelling`` of a pickup zone with its number of ``bookings`` and the ``zone_name`` it stands for: the
+    most frequent spelling that differs only in case, white space or Unicode form, on a tie the first in
+    code-point order. Only the different spellings are compared, not the bookings."""
+    spellings = bookings.where(F.col("pickup_location").isNotNull()).groupBy(F.col("pickup_location").alias("spelling")).agg(
+        F.count(F.lit(1)).alias("bookings"))
+    common = Window.partitionBy("plain").orderBy(F.desc("bookings"), "spelling")
+    return spellings.withColumn("plain", _plain_name(F.col("spelling"))).select(
+        "spelling", F.first("spelling").over(common).alias("zone_name"), "bookings")
+
+
 def zone_dictionary(bookings: DataFrame) -> DataFrame:
     """Distinct non-null pickup names over all bookings (any time, any status), compared
     exactly, numbered 0..n-1 in code-point order."""

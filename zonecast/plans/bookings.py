@@ -11,6 +11,7 @@ from zonecast.functions.text import date_and_clock
 from zonecast.operators import demand as D
 from zonecast.operators import features as FT
 from zonecast.operators.asof import aligned_features, calendar_of, observed_features
+from zonecast.operators.zones import zone_aliases
 from zonecast.plans.demand import as_of_text, booking_history
 from zonecast.sources.tables import read_bookings
 from zonecast.workspace import fingerprint, job_path
@@ -42,6 +43,11 @@ def booking_zone_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def booking_zone_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of each pickup zone and the one name they stand for, so that its demand can be counted together."""
+    return zone_aliases(read_bookings(spark, data_dir))
+
+
 def booking_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window x every observed zone (dictionary ids), zero-filled."""
     return booking_history(spark, data_dir).panel.select(D.WINDOW, "zone_id", "zone_name", D.COUNT)

@@ -153,3 +153,15 @@ scored AS (
 SELECT CAST(row_number() OVER (ORDER BY predicted_demand DESC, zone_name) AS INTEGER) AS rank,
        zone_name, predicted_demand
 FROM scored ORDER BY rank LIMIT 20"""
+
+BOOKING_ZONE_ALIASES = r"""
+WITH spellings AS (
+  SELECT pickup_location AS spelling, count(*) AS bookings FROM ride_bookings WHERE pickup_location IS NOT NULL GROUP BY 1
+),
+plain AS (
+  SELECT *, trim(regexp_replace(lower(nfc_normalize(spelling)),
+                                '[\t-\r\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS name
+  FROM spellings
+)
+SELECT spelling, first(spelling) OVER (PARTITION BY name ORDER BY bookings DESC, spelling) AS zone_name, bookings
+FROM plain"""

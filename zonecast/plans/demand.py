@@ -40,7 +40,7 @@ class DemandHistory:
 
     @property
     def is_trips(self) -> bool:
-        return self.profile.name == TRIPS.name
+        return self.profile.trip_time is not None
 
     @property
     def zone_col(self) -> str:

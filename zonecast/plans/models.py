@@ -117,6 +117,14 @@ def load_or_train(history: DemandHistory, features: tuple[str, ...] | None = Non
     return load(history, features) or train(history, features)
 
 
+def model_if_any(history: DemandHistory) -> SavedModel | None:
+    """The saved model, trained first if there is none, or None if there are no rows to train on."""
+    saved = load(history)
+    if saved is None and not history.features.isEmpty():
+        saved = train(history)
+    return saved
+
+
 def booking_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary saved with the booking model when one exists, else a fresh fit."""
     history = booking_history(spark, data_dir)

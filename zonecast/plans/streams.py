@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.profiles import BOOKINGS, TRIPS, DemandProfile
-from zonecast.sources.tables import read_bookings, read_table, read_trips
+from zonecast.sources.tables import read_bookings, read_table, read_trips, table_path
 from zonecast.streaming import counts as C
 from zonecast.streaming import events as E
-from zonecast.workspace import fingerprint, fresh_path, job_path, move_folder, new_version
+from zonecast.streaming.archive import TopicArchive
+from zonecast.workspace import fingerprint, fresh_path, job_path, move_folder, new_version, path_signature
 
 log = logging.getLogger(__name__)
 
@@ -136,3 +137,16 @@ def trip_publish_and_count(spark: SparkSession, data_dir: str, portions: int = 4
         C.run_once(run, source)
     _store_published(spark, data_dir, TRIPS, TRIPS.topic if broker else topic, published)
     return run.counts()
+
+
+def trip_topic_archive(spark: SparkSession, data_dir: str, source: C.TopicSource | None = None, workdir: str | None = None) -> DataFrame:
+    """Keep the trip topic as a table of events by day, each event once, and return it.
+
+    A call reads what has arrived since the last one with the same ``workdir``, and goes on where a stopped one
+    ended. By default that is a folder of this topic's own below the shared job folder."""
+    if workdir is None:
+        key = (source,) if source else (data_dir, path_signature(spark, table_path(data_dir, TRIPS.topic_table)))
+        workdir = job_path(spark, "archives", TRIPS.topic, fingerprint(*key))
+    archive = TopicArchive(spark, TRIPS, workdir)
+    archive.update(source or C.table_topic(spark, data_dir, TRIPS.topic_table))
+    return archive.events()

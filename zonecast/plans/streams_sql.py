@@ -160,3 +160,19 @@ SELECT as_of, zone_id, nullif(any_value(Zone), 'N/A') AS Zone, nullif(any_value(
        avg(n) FILTER (WHERE place <= 4) AS rolling_mean_4
 FROM latest LEFT JOIN taxi_zones ON LocationID = zone_id
 GROUP BY as_of, zone_id HAVING max(place) >= 4"""
+
+TRIP_TOPIC_ARCHIVE = f"""
+WITH decoded AS ({TRIP_EVENT_DECODE}),
+copies AS (
+  SELECT d.* REPLACE (passenger_count + 0.0 AS passenger_count, trip_distance + 0.0 AS trip_distance,
+                      fare_amount + 0.0 AS fare_amount, total_amount + 0.0 AS total_amount), t."timestamp" AS arrived
+  FROM decoded d JOIN trip_topic t USING ("partition", "offset")
+  WHERE pickup_ts IS NOT NULL
+)
+SELECT CAST(pickup_ts AT TIME ZONE 'UTC' AS DATE) AS event_date,
+       first("partition" ORDER BY arrived, "partition", "offset") AS "partition",
+       first("offset" ORDER BY arrived, "partition", "offset") AS "offset",
+       count(*) AS copies, pickup_ts, pickup_datetime, dropoff_datetime, pickup_zone_id, dropoff_zone_id,
+       passenger_count, trip_distance, fare_amount, total_amount
+FROM copies
+GROUP BY ALL"""

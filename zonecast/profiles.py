@@ -7,7 +7,7 @@ named booking zones (bookings).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,9 @@ class DemandProfile:
     stream_count_col: str
     stream_window_minutes: int
     watermark_minutes: int
+    # columns of the trip table that hold an event's time and zone; None for bookings
+    trip_time: str | None = None
+    trip_zone: str | None = None
 
     @property
     def bucket(self) -> str:
@@ -71,8 +74,13 @@ TRIPS = DemandProfile(
     stream_count_col="trip_count",
     stream_window_minutes=5,
     watermark_minutes=10,
+    trip_time="tpep_pickup_datetime",
+    trip_zone="PULocationID",
 )
 
+#: The same trips, counted where and when they end.
+ARRIVALS = replace(TRIPS, name="arrivals", trip_time="tpep_dropoff_datetime", trip_zone="DOLocationID")
+
 BOOKINGS = DemandProfile(
     name="bookings",
     zone_col="zone_name",
