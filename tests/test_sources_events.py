@@ -4,13 +4,14 @@ stream counts against their DuckDB statements."""
 import glob
 import json
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, duck
 from zonecast.plans import exports, exports_sql, requests, requests_sql, streams, streams_sql
-from zonecast.profiles import BOOKINGS
+from zonecast.profiles import BOOKINGS, TRIPS
 from zonecast.streaming.events import TopicSink
 
 CASES = [
@@ -64,6 +65,15 @@ def test_published_events_are_in_time_order(spark, sf001, tmp_path):
     assert [r.events for r in report] == [len(times)] == [events.count()]
 
 
+def test_published_folder_is_compressed_and_complete(spark, sf001):
+    events = streams.trip_event_publish(spark, sf001)
+    folder = streams.published_counts(spark, sf001, TRIPS).orderBy(F.col("published_at").desc()).first()["destination"]
+    lines = spark.read.text(folder)
+    assert lines.exceptAll(events.select("value")).isEmpty() and lines.count() == events.count()
+    size = sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).glob("part-*"))
+    assert size < events.agg(F.sum(F.length("value"))).first()[0] / 3
+
+
 def test_line_parse_quarantines_bad_lines(spark, sf001, tmp_path):
     rows = exports.booking_line_parse(spark, sf001, quarantine_path=str(tmp_path / "q"))
     bad = spark.read.parquet(str(tmp_path / "q"))

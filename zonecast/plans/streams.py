@@ -26,7 +26,8 @@ def _publish(spark: SparkSession, events: DataFrame, profile: DemandProfile, dat
     """Publish the events in send order, store how many there were (see
     :func:`published_counts`) and return them, in no particular order."""
     base = job_path(spark, "topics", profile.topic, fingerprint(data_dir))
-    sink = sink or E.TopicSink(topic=profile.topic, folder=new_version(base))
+    # plain, the lines take several times the room of the table, as each repeats its field names
+    sink = sink or E.TopicSink(topic=profile.topic, folder=new_version(base), compression="gzip")
     published = E.publish(events, sink)
     _store_published(spark, data_dir, profile, sink.folder or sink.topic, published)
     return E.with_value(events.drop("_order", "_seq"))
@@ -131,7 +132,7 @@ def trip_publish_and_count(spark: SparkSession, data_dir: str, portions: int = 4
     published = 0
     for number, portion in enumerate(E.in_portions(events, portions)):
         written = f"{workdir}/outbox/{number}"
-        published += E.publish(portion, E.TopicSink(TRIPS.topic, broker, None if broker else written))
+        published += E.publish(portion, E.TopicSink(TRIPS.topic, broker, None if broker else written, compression="gzip"))
         if not broker:
             move_folder(spark, written, f"{topic}/{number}")
         C.run_once(run, source)

@@ -136,6 +136,7 @@ class TopicSink:
     bootstrap_servers: str | None = None
     folder: str | None = None
     replace: bool = False  # offline only: replace earlier output in ``folder``
+    compression: str | None = None  # offline only: of the files, such as gzip; Spark reads them all the same
 
 
 def publish(events: DataFrame, sink: TopicSink) -> int:
@@ -156,7 +157,8 @@ def publish(events: DataFrame, sink: TopicSink) -> int:
          .option("topic", sink.topic)
          .save())
     elif sink.folder:
-        observed.select("value").write.mode("overwrite" if sink.replace else "errorifexists").text(sink.folder)
+        observed.select("value").write.mode("overwrite" if sink.replace else "errorifexists").text(
+            sink.folder, compression=sink.compression)
     else:
         raise ValueError("TopicSink needs bootstrap_servers or folder")
     return int(seen.get.get("events", 0))
