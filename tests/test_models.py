@@ -54,6 +54,21 @@ def test_report_and_split(saved, history):
     assert report.test_rows > 0
 
 
+def test_training_tasks_follow_the_cores_not_the_table(spark, seasonal_dir, history, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def see(rows, *_):
+        raise Seen(rows.rdd.getNumPartitions())
+
+    wide = DemandHistory(spark, seasonal_dir, FAST)
+    wide.features = history.features.repartition(60)
+    monkeypatch.setattr(models.M, "fit", see)
+    with pytest.raises(Seen) as seen:
+        models.train(wide)
+    assert seen.value.args[0] <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_model_beats_training_mean_on_planted_signal(saved, history):
     mean = FT.training_mean_baseline(history.features, history.cutoff).first()
     assert saved.report.first().mae < mean.mae
