@@ -3,7 +3,9 @@ exported lines are made up or come from the test tables."""
 
 import datetime as dt
 import glob
+import itertools
 import random
+import threading
 
 import pyarrow as pa
 import pytest
@@ -44,13 +46,30 @@ def test_model_is_chosen_on_days_before_the_test_period(spark, tmp_path, small_m
     for r in found:
         assert r.valid_rows == sizes[r.valid_day] and r.train_rows == sum(n for d, n in sizes.items() if d < r.valid_day)
         assert r.mae <= r.rmse
-    assert [last.date() < day for (last, *_), day in zip(fitted, days * 2)] == [True] * 6
+    # the fits run side by side, so they may begin in any order
+    judged = sorted(fitted[:-1], key=lambda f: (f[1], f[0]))
+    assert [(last.date(), *size) for last, *size in judged] == [
+        (day - dt.timedelta(days=1), *size) for size in ((2, 1), (6, 3)) for day in days]
     mean = {t: sum(r.mae for r in found if r.trees == t) for t in (2, 6)}
     chosen = models.selected_model(spark, str(tmp_path))
     assert mean[6] < mean[2] and fitted[-1][1:] == (6, 3) and chosen.stages[-1].getNumTrees == 6
     assert models.load(trip_history(spark, str(tmp_path))) is None  # the standard model is another one
 
 
+def test_candidates_are_fitted_side_by_side(spark, tmp_path, small_models, monkeypatch):
+    grid = {zone: [zone + b % 3 for b in range(5 * 96)] for zone in (1, 2)}
+    write_table(str(tmp_path), "taxi_trips", trips_from_grid(dt.datetime(2024, 1, 1), grid), TRIP_TYPES)
+    fit, together, calls = models.M.fit, threading.Barrier(6), itertools.count()
+
+    def meet(*args):
+        if next(calls) < 6:
+            together.wait(timeout=60)  # breaks unless all six have begun
+        return fit(*args)
+
+    monkeypatch.setattr(models.M, "fit", meet)
+    assert models.trip_model_selection(spark, str(tmp_path)).count() == 6
+
+
 def test_no_trips_choose_no_model(spark, tmp_path, small_models):
     write_table(str(tmp_path), "taxi_trips", [], TRIP_TYPES)
     assert models.trip_model_selection(spark, str(tmp_path)).count() == 0
